@@ -52,7 +52,7 @@ def mean_rate(rate: Column) -> Column:
     The sum of rates is exact at scale 4, so the mean is rounded once, exactly.
     """
     scaled_sum = F.sum(rate.cast("decimal(38,4)") * F.lit(10000))
-    return round_ratio(scaled_sum, F.count(rate), 4).try_cast("decimal(10,4)")
+    return round_ratio(scaled_sum, F.count(rate) * F.lit(10000), 4).try_cast("decimal(10,4)")
 
 
 def growth_percent(current: Column, previous: Column) -> Column:

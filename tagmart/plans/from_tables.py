@@ -9,18 +9,24 @@ defaults are the standard report days of the snapshot the tables describe.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagmart import schemas
-from tagmart.functions.dates import as_timestamp_ntz
+from tagmart.functions.dates import as_date, as_timestamp_ntz
 from tagmart.functions.metrics import derived_engagement_rate, floor_metric, stable_key_hash
 from tagmart.functions.names import normalize_name
 from tagmart.operators import dedupe, dimensions, facts as fact_ops, merge, profiling, quality, sketches
-from tagmart.plans import reports
+from tagmart.operators.dimensions import as_python_date
+from tagmart.plans import jobs, reports
+from tagmart.session import new_work_dir
 from tagmart.sources import feed as feed_ops
-from tagmart.sources import tables
+from tagmart.sources import tables, warehouse
+from tagmart.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 AS_OF = _dt.date(2024, 3, 9)
 DS = _dt.date(2024, 3, 5)
@@ -279,9 +285,7 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_staging_reconcile(spark: SparkSession, root: str, start=RECONCILE_RANGE[0], end=RECONCILE_RANGE[1]) -> DataFrame:
     """Keys where the facts disagree with a fresh roll-up of staging."""
-    from tagmart.plans.jobs import reconcile
-
-    return reconcile(tables.staging(spark, root), tables.hashtag_dim(spark, root), tables.facts(spark, root), start, end)
+    return jobs.reconcile(tables.staging(spark, root), tables.hashtag_dim(spark, root), tables.facts(spark, root), start, end)
 
 
 # ------------------------------------------------------------------ reports
@@ -369,3 +373,120 @@ def rank_movers(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 def seed_rows_preview(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     """Dimension rows the catalog would preload (no write)."""
     return dimensions.seed_rows(tables.catalog(spark, root), as_timestamp_ntz(run_ts))
+
+
+# ------------------------------------------------------- warehouse writes
+#
+# These copy the snapshot into a fresh warehouse under the session's checkpoint
+# folder, run the job there and return the table it changed. The snapshot
+# itself is only read.
+
+
+def snapshot_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """A new warehouse holding the snapshot's staging, dimension and facts and the calendar."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse")).create()
+    return wh.import_snapshot(
+        staging=tables.staging(spark, root),
+        hashtags=tables.hashtag_dim(spark, root),
+        facts=tables.facts(spark, root),
+        calendar=dimensions.calendar(spark),
+    )
+
+
+def staging_clear_day(spark: SparkSession, root: str, ds=DS) -> DataFrame:
+    """Staging after deleting report day ds."""
+    wh = snapshot_warehouse(spark, root)
+    jobs.clear_staging_day(wh, ds)
+    return wh.read(warehouse.STAGING)
+
+
+def staging_append(spark: SparkSession, root: str, ds=DS, run_ts=RUN_TS) -> DataFrame:
+    """Staging after appending day ds's ingested records with no key check."""
+    wh = snapshot_warehouse(spark, root)
+    day = _records(spark, root).where(F.col("report_date") == as_date(ds))
+    jobs.append_staging(wh, day, run_ts)
+    return wh.read(warehouse.STAGING)
+
+
+def staging_upsert(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
+    """Staging after merging all latest records on (hashtag_name, report_date)."""
+    wh = snapshot_warehouse(spark, root)
+    jobs.upsert_staging(wh, _latest(spark, root), run_ts)
+    return wh.read(warehouse.STAGING)
+
+
+def insert_if_absent(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
+    """Staging after inserting the latest records of keys it did not hold."""
+    wh = snapshot_warehouse(spark, root)
+    jobs.insert_absent_staging(wh, _latest(spark, root), run_ts)
+    return wh.read(warehouse.STAGING)
+
+
+def fact_upsert(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
+    """Facts after merging a roll-up of all of staging, no constraint check."""
+    wh = snapshot_warehouse(spark, root)
+    new = fact_ops.daily_rollup(wh.read(warehouse.STAGING), wh.read(warehouse.HASHTAGS))
+    jobs.upsert_facts(wh, new.drop("source_rows"), run_ts)
+    return wh.read(warehouse.FACTS)
+
+
+def load_dim_hashtag(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
+    """The dimension after adding every staged name it lacked."""
+    wh = snapshot_warehouse(spark, root)
+    jobs.load_dim_hashtag(wh, tables.catalog(spark, root), run_ts)
+    return wh.read(warehouse.HASHTAGS)
+
+
+def seed_hashtags(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
+    """An empty dimension after preloading the catalog."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse")).create()
+    jobs.seed_hashtags(wh, tables.catalog(spark, root), run_ts)
+    return wh.read(warehouse.HASHTAGS)
+
+
+def warehouse_init(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
+    """Row counts of a newly initialised warehouse."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    return jobs.init_warehouse(wh, tables.catalog(spark, root), run_ts)
+
+
+def load_fact(spark: SparkSession, root: str, ds=DS, run_ts=RUN_TS) -> DataFrame:
+    """Facts of day ds after loading it from staging (unchanged when the load fails)."""
+    wh = snapshot_warehouse(spark, root)
+    try:
+        jobs.load_facts(wh, [as_python_date(ds)], run_ts, fail_on_violation=True)
+    except jobs.ConstraintError as err:
+        log.warning("%s", err)
+    return wh.read(warehouse.FACTS).where(F.col("date_id") == as_date(ds))
+
+
+def build_rank(spark: SparkSession, root: str, ds=DS) -> DataFrame:
+    """The ranking of day ds after rebuilding it (empty when the rebuild fails)."""
+    wh = snapshot_warehouse(spark, root)
+    try:
+        jobs.rebuild_ranking(wh, [as_python_date(ds)], fail_on_violation=True)
+    except jobs.ConstraintError as err:
+        log.warning("%s", err)
+        return wh.read(warehouse.RANKING).where(F.lit(False)).drop("rank_id")
+    return wh.read(warehouse.RANKING).where(F.col("report_date") == as_date(ds)).drop("rank_id")
+
+
+def run_daily(spark: SparkSession, root: str, ds=DS, run_ts=RUN_TS) -> DataFrame:
+    """Facts of day ds after the daily run, with name, category and rank."""
+    wh = snapshot_warehouse(spark, root)
+    ranked = False
+    try:
+        result = jobs.run_daily(wh, _records(spark, root), tables.catalog(spark, root), ds, run_ts)
+        ranked = bool(result["ranked"])
+    except (jobs.EmptyBatchError, jobs.ConstraintError, quality.QualityGateError) as err:
+        log.warning("daily run of %s failed: %s", ds, err)
+    return jobs.daily_output(wh, ds, ranked)
+
+
+def backfill(spark: SparkSession, root: str, start=GATE_RANGE[0], end=GATE_RANGE[1], run_ts=RUN_TS) -> DataFrame:
+    """The fact table after backfilling every day of a range."""
+    wh = snapshot_warehouse(spark, root)
+    report = jobs.backfill(wh, _records(spark, root), tables.catalog(spark, root), start, end, run_ts)
+    for row in report.where(F.col("status") == "failed").collect():
+        log.info("backfill %s failed at %s: %s", row["report_date"], row["stage"], row["check_name"])
+    return wh.read(warehouse.FACTS)
