@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 REPORT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 # An ISO-8601 instant: date, 'T' or space, hours and minutes, optional seconds and
-# fraction, then an optional zone: 'Z', or an offset written +HH:MM, +HHMM or +HH.
+# fraction (up to microseconds), then an optional zone: 'Z' or an offset +HH:MM.
 ISO_INSTANT_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)"
-    r"(Z|([+-])([0-9]{2}):?([0-9]{2})?)?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
 
 
@@ -52,23 +52,26 @@ def parse_report_date(text: Column) -> Column:
 def parse_instant_utc(text: Column) -> Column:
     """UTC wall time (timestamp_ntz) of an ISO-8601 instant; null if unreadable.
 
-    An offset such as +07:00 is subtracted, `Z` or a missing zone means UTC.
+    An offset such as +07:00 is subtracted, `Z` or a missing zone means UTC. One
+    layout check, then plain string slicing: the local part is cast to
+    timestamp_ntz and the offset, read from the last six characters, is taken
+    off. Nothing depends on the session time zone.
     """
-    pattern = ISO_INSTANT_PATTERN
-    local = F.regexp_extract(text, pattern, 1).try_cast("timestamp_ntz")
-    sign = F.when(F.regexp_extract(text, pattern, 5) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.regexp_extract(text, pattern, 6)
-    minutes = F.regexp_extract(text, pattern, 7)
-    offset_minutes = F.when(hours == "", F.lit(0)).otherwise(
-        sign
-        * (
-            hours.cast("int") * 60
-            + F.when(minutes == "", F.lit(0)).otherwise(minutes.cast("int"))
-        )
-    )
-    return F.when(
-        text.rlike(pattern), F.timestamp_add("MINUTE", -offset_minutes, local)
+    n = F.char_length(text)
+    tail = F.substring(text, -6, 6)
+    has_offset = tail.rlike(r"^[+-][0-9]{2}:[0-9]{2}$")
+    local = (
+        F.when(text.endswith("Z"), F.left(text, n - 1))
+        .when(has_offset, F.left(text, n - 6))
+        .otherwise(text)
+        .try_cast("timestamp_ntz")
     )
+    sign = F.when(F.left(tail, F.lit(1)) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset = F.when(
+        has_offset,
+        sign * (F.substring(tail, 2, 2).cast("int") * 60 + F.substring(tail, 5, 2).cast("int")),
+    ).otherwise(F.lit(0))
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.timestamp_add("MINUTE", -offset, local))
 
 
 def day_of_week_sunday0(date: Column) -> Column:
