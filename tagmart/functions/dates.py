@@ -49,6 +49,15 @@ def parse_report_date(text: Column) -> Column:
     return F.when(text.rlike(REPORT_DATE_PATTERN), F.try_to_date(text, "yyyy-M-d"))
 
 
+def report_date_spellings(day: _dt.date) -> list[str]:
+    """Every text `parse_report_date` reads as `day`: month and day with or without a
+    leading zero. A filter on these strings can run on the raw column, before
+    parsing, and be pushed to the file scan."""
+    months = {f"{day.month:02d}", str(day.month)}
+    days = {f"{day.day:02d}", str(day.day)}
+    return sorted(f"{day.year:04d}-{m}-{d}" for m in months for d in days)
+
+
 def parse_instant_utc(text: Column) -> Column:
     """UTC wall time (timestamp_ntz) of an ISO-8601 instant; null if unreadable.
 

@@ -61,7 +61,9 @@ def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_latest_records(spark: SparkSession, root: str) -> DataFrame:
     """The latest delivery per (hashtag_name, report_date) with its delivery count."""
-    return _latest(spark, root)
+    return _latest(spark, root).select(
+        "hashtag_name", "report_date", "batch_id", *schemas.UPDATE_COLUMNS, "extracted_at", "deliveries"
+    )
 
 
 def batch_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -403,7 +405,7 @@ def staging_clear_day(spark: SparkSession, root: str, ds=DS) -> DataFrame:
 def staging_append(spark: SparkSession, root: str, ds=DS, run_ts=RUN_TS) -> DataFrame:
     """Staging after appending day ds's ingested records with no key check."""
     wh = snapshot_warehouse(spark, root)
-    day = _records(spark, root).where(F.col("report_date") == as_date(ds))
+    day = feed_ops.ingest_days(tables.feed(spark, root), [as_python_date(ds)])
     jobs.append_staging(wh, day, run_ts)
     return wh.read(warehouse.STAGING)
 
@@ -454,7 +456,12 @@ def load_fact(spark: SparkSession, root: str, ds=DS, run_ts=RUN_TS) -> DataFrame
     """Facts of day ds after loading it from staging (unchanged when the load fails)."""
     wh = snapshot_warehouse(spark, root)
     try:
-        jobs.load_facts(wh, [as_python_date(ds)], run_ts, fail_on_violation=True)
+        result = jobs.load_facts(wh, [as_python_date(ds)], run_ts, fail_on_violation=True)
+        for row in result["dropped"].collect():
+            log.info(
+                "fact load %s dropped %d rows of unknown hashtags and %d rows outside the calendar",
+                row["report_date"], row["unknown_hashtag_rows"], row["outside_calendar_rows"],
+            )
     except jobs.ConstraintError as err:
         log.warning("%s", err)
     return wh.read(warehouse.FACTS).where(F.col("date_id") == as_date(ds))
@@ -476,7 +483,8 @@ def run_daily(spark: SparkSession, root: str, ds=DS, run_ts=RUN_TS) -> DataFrame
     wh = snapshot_warehouse(spark, root)
     ranked = False
     try:
-        result = jobs.run_daily(wh, _records(spark, root), tables.catalog(spark, root), ds, run_ts)
+        records = feed_ops.ingest_days(tables.feed(spark, root), [as_python_date(ds)])
+        result = jobs.run_daily(wh, records, tables.catalog(spark, root), ds, run_ts)
         ranked = bool(result["ranked"])
     except (jobs.EmptyBatchError, jobs.ConstraintError, quality.QualityGateError) as err:
         log.warning("daily run of %s failed: %s", ds, err)
@@ -486,7 +494,10 @@ def run_daily(spark: SparkSession, root: str, ds=DS, run_ts=RUN_TS) -> DataFrame
 def backfill(spark: SparkSession, root: str, start=GATE_RANGE[0], end=GATE_RANGE[1], run_ts=RUN_TS) -> DataFrame:
     """The fact table after backfilling every day of a range."""
     wh = snapshot_warehouse(spark, root)
-    report = jobs.backfill(wh, _records(spark, root), tables.catalog(spark, root), start, end, run_ts)
+    first, last = as_python_date(start), as_python_date(end)
+    days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    records = feed_ops.ingest_days(tables.feed(spark, root), days)
+    report = jobs.backfill(wh, records, tables.catalog(spark, root), start, end, run_ts)
     for row in report.where(F.col("status") == "failed").collect():
         log.info("backfill %s failed at %s: %s", row["report_date"], row["stage"], row["check_name"])
     return wh.read(warehouse.FACTS)

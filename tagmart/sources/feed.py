@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagmart import schemas
-from tagmart.functions.dates import parse_instant_utc, parse_report_date
+from tagmart.functions.dates import parse_instant_utc, parse_report_date, report_date_spellings
 
 REASON_NULL_HASHTAG = "null_hashtag"
 REASON_TOO_LONG = "hashtag_too_long"
@@ -74,6 +74,16 @@ def ingest(feed: DataFrame) -> DataFrame:
     return _as_record(typed(feed).where(F.col("reason").isNull()))
 
 
+def ingest_days(feed: DataFrame, days) -> DataFrame:
+    """`ingest` restricted to records of the given report days.
+
+    The day filter runs on the raw text first (every spelling of each day), so
+    the scan can skip other days and only the kept records are parsed.
+    """
+    spellings = sorted({s for day in days for s in report_date_spellings(day)})
+    return ingest(feed.where(F.col("report_date").isin(spellings)))
+
+
 def quarantine(feed: DataFrame) -> DataFrame:
     """Records that cannot be staged, with the raw values and the first rule broken."""
     return (

@@ -206,3 +206,54 @@ def test_upsert_replaces_with_nulls_and_keeps_ids(spark):
     assert (by_id[4]["views"], by_id[4]["likes"]) == (500, None)
     assert by_id[3]["hashtag_id"] is None and by_id[2]["views"] == 800
     assert (by_id[11]["hashtag_id"], by_id[11]["created_at"]) == (99, "t1")
+
+
+def test_collisions_and_estimates_against_brute_force(spark, sf001):
+    import collections
+
+    from tagmart.plans import from_tables as ft
+
+    records = ft.ingest_records(spark, sf001)
+    names = set()
+    for t in (ft.tables.hashtag_dim(spark, sf001), ft.tables.staging(spark, sf001), records):
+        names |= {r[0] for r in t.select("hashtag_name").distinct().collect() if r[0] is not None}
+    groups = collections.defaultdict(list)
+    for n in names:
+        groups[normalize_name_text(n)].append(n)
+    expected = {k: sorted(v) for k, v in groups.items() if len(v) >= 2}
+    got = {r["normalized_name"]: list(r["names"]) for r in ft.hashtag_name_collisions(spark, sf001).collect()}
+    assert got == expected
+
+    exact = {r[0]: r[1] for r in records.groupBy("report_date").agg(F.count_distinct("hashtag_name")).collect()}
+    for r in ft.approx_distinct_hashtags(spark, sf001).collect():
+        assert abs(r["distinct_estimate"] - exact[r["report_date"]]) <= 0.05 * exact[r["report_date"]]
+
+    latest = ft.dedupe_latest_records(spark, sf001).where(F.col("views").isNotNull())
+    by_day = collections.defaultdict(list)
+    for r in latest.select("report_date", "views").collect():
+        by_day[r[0]].append(r[1])
+    import math
+
+    for r in ft.approx_views_quantiles(spark, sf001).collect():
+        values = sorted(by_day[r["report_date"]])
+        n = len(values)
+        assert r["n"] == n
+        for q, col in ((0.5, "p50_views"), (0.9, "p90_views"), (0.99, "p99_views")):
+            target = math.ceil(q * n)
+            lo = values.index(r[col]) + 1
+            hi = n - values[::-1].index(r[col])
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_surrogate_keys_unique_unused_and_stable(spark, sf001):
+    from tagmart.plans import from_tables as ft
+
+    a = {r[0]: r[1] for r in ft.surrogate_keys(spark, sf001).collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = {r[0]: r[1] for r in ft.surrogate_keys(spark, sf001).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert a == b and len(set(a.values())) == len(a)
+    used = {r[0] for r in ft.tables.hashtag_dim(spark, sf001).select("hashtag_id").collect()}
+    assert not used & set(a.values())
