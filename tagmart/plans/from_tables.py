@@ -478,6 +478,21 @@ def build_rank(spark: SparkSession, root: str, ds=DS) -> DataFrame:
     return wh.read(warehouse.RANKING).where(F.col("report_date") == as_date(ds)).drop("rank_id")
 
 
+def rank_replace_day(spark: SparkSession, root: str, ds=DS) -> DataFrame:
+    """The whole ranking table after ranking every fact day and then replacing day ds.
+
+    Replacing a day rewrites only that day's partition; an empty result clears it.
+    """
+    wh = snapshot_warehouse(spark, root)
+    days = jobs.distinct_days(wh.read(warehouse.FACTS), "date_id")
+    jobs.rebuild_ranking(wh, days, fail_on_violation=False)
+    try:
+        jobs.rebuild_ranking(wh, [as_python_date(ds)], fail_on_violation=True)
+    except jobs.ConstraintError as err:
+        log.warning("%s", err)
+    return wh.read(warehouse.RANKING).drop("rank_id")
+
+
 def run_daily(spark: SparkSession, root: str, ds=DS, run_ts=RUN_TS) -> DataFrame:
     """Facts of day ds after the daily run, with name, category and rank."""
     wh = snapshot_warehouse(spark, root)

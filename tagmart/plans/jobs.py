@@ -80,7 +80,7 @@ class ConstraintError(RuntimeError):
     """New rows break a table constraint; the table was left unchanged."""
 
 
-def _days(frame: DataFrame, column: str) -> list:
+def distinct_days(frame: DataFrame, column: str) -> list:
     """The distinct days of a frame (a short list: one entry per day)."""
     return sorted(r[0] for r in frame.select(column).distinct().collect() if r[0] is not None)
 
@@ -127,7 +127,7 @@ def upsert_staging(wh, latest: DataFrame, run_ts) -> list:
     """
 
     new = latest.select("hashtag_name", "report_date", *schemas.UPDATE_COLUMNS, "extracted_at")
-    days = _days(new, "report_date")
+    days = distinct_days(new, "report_date")
     if not days:
         return []
     staging = wh.read(STAGING)
@@ -229,7 +229,7 @@ def upsert_facts(wh, new_facts: DataFrame, run_ts) -> list:
     Only the fact days the new rows touch are rewritten. Returns those days."""
 
     new = new_facts.select("date_id", "hashtag_id", *schemas.UPDATE_COLUMNS)
-    days = _days(new, "date_id")
+    days = distinct_days(new, "date_id")
     if not days:
         return []
     facts = wh.read(FACTS)
@@ -372,7 +372,7 @@ def backfill(wh, records: DataFrame, catalog: DataFrame, start, end, run_ts, min
     all_days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
     batch = dedupe.latest_records(records.where(F.col("report_date").between(as_date(first), as_date(last))))
     staged = staged_rows(batch, max_id(wh.read(STAGING), "id"), run_ts).checkpoint()
-    with_records = _days(staged, "report_date")
+    with_records = distinct_days(staged, "report_date")
     outcome = {d: ("failed", "extract", "empty_batch") for d in all_days if d not in set(with_records)}
     wh.replace_days(STAGING, staged, with_records)
 

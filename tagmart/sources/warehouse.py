@@ -122,9 +122,14 @@ class Warehouse:
     # --------------------------------------------------------------- writes
 
     def _stored(self, name: str, rows: DataFrame) -> DataFrame:
-        return rows.select(
+        """Rows in stored column order. Partitioned tables get a rebalance hint on the
+        day: adaptive execution then packs small days into few files and splits a
+        large day across tasks, instead of one file per task and day."""
+        _, part = TABLES[name]
+        out = rows.select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in storage_schema(name).fields]
         )
+        return out.hint("rebalance", part) if part else out
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows (any column order); existing rows are never touched."""
