@@ -130,7 +130,7 @@ def insert_if_absent(
     `keys`.
     """
     defaults = defaults or {}
-    known = old.select(*[F.col(k).alias(f"_old_{k}") for k in keys]).distinct()
+    known = old.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
     cond = [new[k] == known[f"_old_{k}"] for k in keys]
     absent = new.join(known, cond, "left_anti")
     if id_column is not None:

@@ -222,7 +222,7 @@ def violations_foreign_key(
 
     Null references are not reported here (see violations_not_null).
     """
-    ids = dim.select(F.col("hashtag_id").alias("_id")).distinct()
+    ids = dim.select(F.col("hashtag_id").alias("_id"))
     with_id = facts.where(F.col("hashtag_id").isNotNull())
     missing_hashtag = with_id.join(ids, with_id["hashtag_id"] == ids["_id"], "left_anti").select(
         "fact_id",
