@@ -257,3 +257,19 @@ def test_surrogate_keys_unique_unused_and_stable(spark, sf001):
     assert a == b and len(set(a.values())) == len(a)
     used = {r[0] for r in ft.tables.hashtag_dim(spark, sf001).select("hashtag_id").collect()}
     assert not used & set(a.values())
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 1024])
+def test_bucketed_rank_equals_plain_window(spark, buckets):
+    import random
+
+    from pyspark.sql import Window
+
+    rng = random.Random(buckets)
+    values = [None, 0, -3, 7, 7, 10**12, -(10**9), 1, 2, 2] + [rng.choice([None, rng.randint(-50, 10**6)]) for _ in range(400)]
+    data = [(i, D(2024, 1, 1 + (i % 3)) if i % 17 else None, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(data, "fact_id long, date_id date, views long")
+    got = {r["fact_id"]: r["rank"] for r in facts.competition_rank(df, ["date_id"], "views", "rank", buckets).collect()}
+    w = Window.partitionBy("date_id").orderBy(F.col("views").desc_nulls_first())
+    want = {r["fact_id"]: r["r"] for r in df.select("fact_id", F.rank().over(w).alias("r")).collect()}
+    assert got == want
