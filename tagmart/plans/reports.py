@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagmart import schemas
@@ -67,14 +67,24 @@ def day_ranking(facts: DataFrame, dim: DataFrame, ds) -> DataFrame:
 
 
 def top_hashtags(facts: DataFrame, dim: DataFrame, as_of, k: int = 10) -> DataFrame:
-    """The day's k best ranked hashtags; ties at the cut go to the smaller name, then id."""
-    ranked = day_ranking(facts, dim, as_of)
-    return (
-        ranked.orderBy(
-            F.col("rank_by_views").asc(), F.col("hashtag_name").asc(), F.col("hashtag_id").asc()
-        )
-        .limit(k)
-        .select("hashtag_name", F.col("views").alias("total_views"), "rank_by_views")
+    """The day's k best ranked hashtags; ties at the cut go to the smaller name, then id.
+
+    Rank order is views descending with nulls first, so the k best rows are a
+    distributed top-k (TakeOrderedAndProject) on (views desc nulls first, name, id).
+    Every row that ranks above a kept row is kept too, so the competition rank can
+    be computed inside those k rows.
+    """
+    day = _with_dim(scan_day(facts, as_of), dim)
+    top = day.orderBy(
+        F.col("views").desc_nulls_first(), F.col("hashtag_name").asc(), F.col("hashtag_id").asc()
+    ).limit(k)
+    # At most k rows: a window without partitioning is bounded here.
+    ranked = top.select(
+        "hashtag_name", "hashtag_id", F.col("views").alias("total_views"),
+        F.rank().over(Window.orderBy(F.col("views").desc_nulls_first())).cast("int").alias("rank_by_views"),
+    )
+    return ranked.orderBy("rank_by_views", "hashtag_name", "hashtag_id").select(
+        "hashtag_name", "total_views", "rank_by_views"
     )
 
 
