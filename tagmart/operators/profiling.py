@@ -164,3 +164,9 @@ def name_collisions(names: DataFrame, normalize) -> DataFrame:
         )
         .where(F.col("name_count") >= 2)
     )
+
+
+def quarantine_by_batch(quarantined: DataFrame) -> DataFrame:
+    """Per landed batch and reason: the quarantined records, to spot an extractor
+    that starts sending broken names or dates."""
+    return quarantined.groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("records"))

@@ -328,6 +328,16 @@ def week_over_week(spark: SparkSession, root: str, as_of=AS_OF, disjoint: bool =
     return reports.week_over_week(tables.facts(spark, root), tables.hashtag_dim(spark, root), as_of, disjoint)
 
 
+def category_week_over_week(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Last seven days against the seven before, per category."""
+    return reports.category_week_over_week(tables.facts(spark, root), tables.hashtag_dim(spark, root), as_of)
+
+
+def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined records per landed batch and reason."""
+    return profiling.quarantine_by_batch(feed_ops.quarantine(tables.feed(spark, root)))
+
+
 def trend_14_day(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Daily views and mean rate per hashtag over the last 14 days."""
     return reports.trend(tables.facts(spark, root), tables.hashtag_dim(spark, root), as_of, 14)

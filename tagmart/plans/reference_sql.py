@@ -453,6 +453,23 @@ SELECT CAST(d AS DATE) AS date_id, CAST(year(d) AS INTEGER) AS year, CAST(month(
        isodow(d) IN (6, 7) AS is_weekend
 FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d)"""
 
+CATEGORY_WEEK_OVER_WEEK_SQL = """
+WITH t AS (
+  SELECT d.category,
+         sum(f.views) FILTER (WHERE f.date_id BETWEEN DATE '2024-03-03' AND DATE '2024-03-09') AS cur,
+         sum(f.views) FILTER (WHERE f.date_id BETWEEN DATE '2024-02-25' AND DATE '2024-03-02') AS prev
+  FROM tag_facts f JOIN hashtag_dim d ON d.hashtag_id = f.hashtag_id
+  WHERE f.date_id BETWEEN DATE '2024-02-25' AND DATE '2024-03-09' GROUP BY d.category
+)
+SELECT category, CAST(cur AS BIGINT) AS current_week, CAST(prev AS BIGINT) AS previous_week,
+       CAST(CAST(@growth@ AS DOUBLE) / 100 AS DECIMAL(22,2)) AS growth_percent
+FROM t""".replace("@growth@", _GROWTH)
+
+QUARANTINE_TREND_SQL = _with(TYPED_FEED_CTE) + """
+SELECT batch_id, CASE WHEN hashtag IS NULL THEN 'null_hashtag' WHEN length(hashtag) > 255 THEN 'hashtag_too_long'
+                      ELSE 'bad_report_date' END AS reason, count(*) AS records
+FROM typed WHERE hashtag IS NULL OR length(hashtag) > 255 OR rd IS NULL GROUP BY 1, 2"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "ingest_records": INGEST_RECORDS_SQL,
@@ -502,4 +519,6 @@ BY_QUERY = {
     "violations_width": VIOLATIONS_WIDTH_SQL,
     "table_counts": TABLE_COUNTS_SQL,
     "build_dim_date": BUILD_DIM_DATE_SQL,
+    "category_week_over_week": CATEGORY_WEEK_OVER_WEEK_SQL,
+    "quarantine_trend": QUARANTINE_TREND_SQL,
 }

@@ -138,6 +138,23 @@ def week_over_week(facts: DataFrame, dim: DataFrame, as_of, disjoint: bool = Fal
     ).orderBy(F.col("growth_percent").desc_nulls_last())
 
 
+def category_week_over_week(facts: DataFrame, dim: DataFrame, as_of) -> DataFrame:
+    """Views of the last seven days (as_of - 6 .. as_of) against the seven before, per
+    category, with growth in percent; a null category is its own group."""
+    day = as_date(as_of)
+    d = F.col("date_id")
+    f = _with_dim(facts.where(d.between(F.date_sub(day, 13), day)), dim, ("category",))
+    current = d.between(F.date_sub(day, 6), day)
+    totals = f.groupBy("category").agg(
+        F.sum(F.when(current, F.col("views"))).alias("current_week"),
+        F.sum(F.when(~current, F.col("views"))).alias("previous_week"),
+    )
+    return totals.select(
+        "category", "current_week", "previous_week",
+        growth_percent(F.col("current_week"), F.col("previous_week")).alias("growth_percent"),
+    ).orderBy(F.col("growth_percent").desc_nulls_last(), "category")
+
+
 def trend(facts: DataFrame, dim: DataFrame, as_of, days: int = 14) -> DataFrame:
     """Daily views and mean rate per hashtag name over the `days` days ending at as_of."""
     day = as_date(as_of)
