@@ -378,6 +378,11 @@ def hashtag_lifetime_stats(spark: SparkSession, root: str) -> DataFrame:
     return reports.hashtag_lifetime_stats(tables.facts(spark, root))
 
 
+def hashtag_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest run of consecutive fact days per hashtag."""
+    return reports.hashtag_streaks(tables.facts(spark, root))
+
+
 def rank_movers(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return reports.rank_movers(tables.facts(spark, root), as_of)
 

@@ -470,6 +470,20 @@ SELECT batch_id, CASE WHEN hashtag IS NULL THEN 'null_hashtag' WHEN length(hasht
                       ELSE 'bad_report_date' END AS reason, count(*) AS records
 FROM typed WHERE hashtag IS NULL OR length(hashtag) > 255 OR rd IS NULL GROUP BY 1, 2"""
 
+HASHTAG_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT hashtag_id, date_id FROM tag_facts WHERE hashtag_id IS NOT NULL AND date_id IS NOT NULL),
+runs AS (
+  SELECT hashtag_id, min(date_id) AS s, max(date_id) AS e, count(*) AS n FROM (
+    SELECT hashtag_id, date_id, date_id - CAST(row_number() OVER (PARTITION BY hashtag_id ORDER BY date_id) AS INTEGER) AS g FROM d
+  ) GROUP BY hashtag_id, g
+)
+SELECT hashtag_id, longest_streak_days, streak_start, streak_end, fact_days FROM (
+  SELECT hashtag_id, n AS longest_streak_days, s AS streak_start, e AS streak_end,
+         sum(n) OVER (PARTITION BY hashtag_id) AS fact_days,
+         row_number() OVER (PARTITION BY hashtag_id ORDER BY n DESC, s) AS rn
+  FROM runs
+) WHERE rn = 1"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "ingest_records": INGEST_RECORDS_SQL,
@@ -521,4 +535,5 @@ BY_QUERY = {
     "build_dim_date": BUILD_DIM_DATE_SQL,
     "category_week_over_week": CATEGORY_WEEK_OVER_WEEK_SQL,
     "quarantine_trend": QUARANTINE_TREND_SQL,
+    "hashtag_streaks": HASHTAG_STREAKS_SQL,
 }

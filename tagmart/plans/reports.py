@@ -314,3 +314,35 @@ def rank_movers(facts: DataFrame, as_of) -> DataFrame:
         "hashtag_id", "rank_today", "rank_yesterday",
         (F.col("rank_yesterday") - F.col("rank_today")).cast("int").alias("rank_change"),
     )
+
+
+def hashtag_streaks(facts: DataFrame) -> DataFrame:
+    """Per hashtag: its longest run of consecutive fact days, with the run's first and
+    last day (the earliest run on a tie) and its number of fact days.
+
+    Distinct (hashtag, day) pairs are numbered per hashtag; day minus number is
+    constant along a run. A hashtag has at most one row per calendar day, so each
+    window partition is bounded by the length of the calendar.
+    """
+    days = facts.where(F.col("hashtag_id").isNotNull() & F.col("date_id").isNotNull()).select(
+        "hashtag_id", "date_id"
+    ).distinct()
+    order = Window.partitionBy("hashtag_id").orderBy("date_id")
+    runs = days.select(
+        "hashtag_id", "date_id",
+        F.date_sub(F.col("date_id"), F.row_number().over(order)).alias("_run"),
+    ).groupBy("hashtag_id", "_run").agg(
+        F.min("date_id").alias("streak_start"), F.max("date_id").alias("streak_end"),
+        F.count(F.lit(1)).alias("streak_days"),
+    )
+    best = runs.groupBy("hashtag_id").agg(
+        F.max(F.struct(F.col("streak_days"), (-F.unix_date("streak_start")).alias("_neg"), "streak_start", "streak_end")).alias("_b"),
+        F.sum("streak_days").alias("fact_days"),
+    )
+    return best.select(
+        "hashtag_id",
+        F.col("_b.streak_days").alias("longest_streak_days"),
+        F.col("_b.streak_start").alias("streak_start"),
+        F.col("_b.streak_end").alias("streak_end"),
+        "fact_days",
+    )
