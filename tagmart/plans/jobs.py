@@ -138,7 +138,7 @@ def upsert_staging(wh, latest: DataFrame, run_ts) -> list:
         list(schemas.UPDATE_COLUMNS) + ["extracted_at"], "id", start,
         insert_defaults={"loaded_at": as_timestamp_ntz(run_ts)},
     )
-    wh.replace_days(STAGING, merged, days)
+    wh.replace_days(STAGING, merged, days, present_days=days)
     return days
 
 
@@ -239,7 +239,7 @@ def upsert_facts(wh, new_facts: DataFrame, run_ts) -> list:
         old, new, ["date_id", "hashtag_id"], list(schemas.UPDATE_COLUMNS), "fact_id", start,
         insert_defaults={"created_at": as_timestamp_ntz(run_ts)},
     )
-    wh.replace_days(FACTS, merged, days)
+    wh.replace_days(FACTS, merged, days, present_days=days)
     return days
 
 
@@ -298,7 +298,7 @@ def rebuild_ranking(wh, days, fail_on_violation: bool = True) -> dict:
         ranking = wh.read(RANKING)
         keep = rows.where(F.col("report_date").isin(good))
         with_ids = assign_ids(keep, ["report_date", "hashtag_id"], "rank_id", max_id(ranking, "rank_id"))
-        wh.replace_days(RANKING, with_ids, good)
+        wh.replace_days(RANKING, with_ids, good, present_days=distinct_days(keep, "report_date"))
     return {"loaded": good, "failed": bad}
 
 
@@ -329,7 +329,7 @@ def run_daily(wh, records: DataFrame, catalog: DataFrame, ds, run_ts, min_record
     staged = staged_rows(batch, max_id(wh.read(STAGING), "id"), run_ts).checkpoint()
     if staged.isEmpty():
         raise EmptyBatchError(f"no records for {day}; nothing changed")
-    wh.replace_days(STAGING, staged, [day])
+    wh.replace_days(STAGING, staged, [day], present_days=[day])
     assert_gate(gate_report(wh, [day], day, day, min_records))
     load_dim_hashtag(wh, catalog, run_ts)
     facts = load_facts(wh, [day], run_ts, fail_on_violation=True)
@@ -374,7 +374,7 @@ def backfill(wh, records: DataFrame, catalog: DataFrame, start, end, run_ts, min
     staged = staged_rows(batch, max_id(wh.read(STAGING), "id"), run_ts).checkpoint()
     with_records = distinct_days(staged, "report_date")
     outcome = {d: ("failed", "extract", "empty_batch") for d in all_days if d not in set(with_records)}
-    wh.replace_days(STAGING, staged, with_records)
+    wh.replace_days(STAGING, staged, with_records, present_days=with_records)
 
     gate = failed_days(gate_report(wh, with_records, first, last, min_records)).collect()
     gated = {r["report_date"]: r["gate_failure"] for r in gate if r["report_date"] in set(with_records)}

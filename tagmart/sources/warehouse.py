@@ -20,6 +20,7 @@ across tables, and recovery is re-running the day. One writer at a time.
 from __future__ import annotations
 
 import contextlib
+import datetime as _dt
 import hashlib
 import uuid
 
@@ -136,30 +137,42 @@ class Warehouse:
         self._stored(name, rows).write.insertInto(self.table_name(name), overwrite=False)
         self.spark.catalog.refreshTable(self.table_name(name))
 
-    def replace_days(self, name: str, rows: DataFrame, days) -> None:
+    def replace_days(self, name: str, rows: DataFrame, days, present_days=None) -> None:
         """Replace exactly the partitions `days` of a partitioned table with `rows`.
 
         Days present in `rows` are rewritten by a dynamic partition overwrite;
-        requested days that come out empty are cleared. Other days are untouched.
-        Every row must belong to one of `days`.
+        requested days without rows are cleared. Other days are untouched. Every
+        row must belong to one of `days`. Callers that know which days the rows
+        cover pass `present_days`; otherwise they are counted from the rows.
         """
         _, part = TABLES[name]
         days = sorted(set(days))
         if not days:
             return
+        if present_days is None:
+            present_days = [r[0] for r in rows.select(part).distinct().collect()]
+        present = set(present_days)
         stored = self._stored(name, rows)
-        with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            stored.write.insertInto(self.table_name(name), overwrite=True)
-        self.spark.catalog.refreshTable(self.table_name(name))
-        present = {
-            r[0]
-            for r in self.read(name).where(F.col(part).isin(days)).select(part).distinct().collect()
-        }
+        if present:
+            with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+                stored.write.insertInto(self.table_name(name), overwrite=True)
+            self.spark.catalog.refreshTable(self.table_name(name))
+        held = set(self.days(name))
         for day in days:
-            if day not in present:
+            if day not in present and day in held:
                 self.clear_day(name, day)
         self.spark.catalog.refreshTable(self.table_name(name))
 
+    def days(self, name: str) -> list:
+        """The days a partitioned table holds, from the catalog (no data is read)."""
+        _, part = TABLES[name]
+        out = []
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.table_name(name)}").collect():
+            value = row[0].split("=", 1)[1]
+            if value != "__HIVE_DEFAULT_PARTITION__":
+                out.append(_dt.date.fromisoformat(value))
+        return sorted(out)
+
     def clear_day(self, name: str, day) -> None:
         """Remove every row of one day (a static overwrite with no rows)."""
         _, part = TABLES[name]

@@ -118,6 +118,12 @@ def test_rank_rebuild_replaces_only_its_day(spark, wh):
     assert rows(wh.read(RANKING).where(F.col("report_date") == D(2024, 3, 4))) == other
     jobs.rebuild_ranking(wh, [D(2031, 1, 1)])
     assert wh.read(RANKING).where(F.col("report_date") == D(2031, 1, 1)).count() == 0
+    # A day whose facts are gone comes out empty, and replacing it clears it.
+    assert wh.read(RANKING).where(F.col("report_date") == D(2024, 3, 5)).count() > 0
+    wh.clear_day(FACTS, D(2024, 3, 5))
+    jobs.rebuild_ranking(wh, [D(2024, 3, 5)])
+    assert wh.read(RANKING).where(F.col("report_date") == D(2024, 3, 5)).count() == 0
+    assert rows(wh.read(RANKING).where(F.col("report_date") == D(2024, 3, 4))) == other
 
 
 def test_daily_run_twice_gives_the_same_output(spark, sf0001):
