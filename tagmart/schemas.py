@@ -133,23 +133,3 @@ NAME_WIDTH = 255
 CATEGORY_WIDTH = 100
 
 DEFAULT_CATEGORY = "General"
-
-# Hashtags preloaded when no catalog table is given, with their categories, in listed order;
-# a hashtag's position (from 1) is its fixed id.
-DEFAULT_CATALOG = [
-    ("#tech", "Technology"),
-    ("#ai", "Technology"),
-    ("#coding", "Technology"),
-    ("#marketing", "Business"),
-    ("#entrepreneur", "Business"),
-    ("#business", "Business"),
-    ("#dance", "Entertainment"),
-    ("#music", "Entertainment"),
-    ("#comedy", "Entertainment"),
-    ("#travel", "Lifestyle"),
-    ("#food", "Lifestyle"),
-    ("#fashion", "Lifestyle"),
-    ("#learnontiktok", "Education"),
-    ("#fitness", "Health"),
-    ("#health", "Health"),
-]
