@@ -27,6 +27,7 @@ from tagmart.operators.dimensions import (
 from tagmart.operators.merge import assign_ids, insert_if_absent, max_id, upsert
 from tagmart.operators.profiling import table_counts
 from tagmart.operators.quality import assert_gate, broken_constraints, failed_days, quality_report
+from tagmart.session import checkpoint_root
 from tagmart.sources.warehouse import CALENDAR, FACTS, HASHTAGS, RANKING, STAGING, TABLES
 
 
@@ -80,6 +81,12 @@ class ConstraintError(RuntimeError):
     """New rows break a table constraint; the table was left unchanged."""
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Materialise a frame under the session's checkpoint folder and cut its lineage."""
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def distinct_days(frame: DataFrame, column: str) -> list:
     """The distinct days of a frame (a short list: one entry per day)."""
     return sorted(r[0] for r in frame.select(column).distinct().collect() if r[0] is not None)
@@ -252,7 +259,7 @@ def load_facts(wh, days, run_ts, fail_on_violation: bool = True) -> dict:
     'dropped': per-day dropped row counts}.
     """
     new, dropped = fact_rows_for_days(wh, days)
-    new = new.checkpoint()
+    new = checkpointed(new)
     bad = {r["date_id"]: list(r["constraints"]) for r in violating_days(new).collect()}
     if bad and fail_on_violation:
         day, names = sorted(bad.items())[0]
@@ -281,7 +288,7 @@ def rebuild_ranking(wh, days, fail_on_violation: bool = True) -> dict:
     An empty result clears the day. Returns {'loaded': days, 'failed': {day: reason}}.
     """
 
-    rows = ranking_rows(wh, days).checkpoint()
+    rows = checkpointed(ranking_rows(wh, days))
     problems = rows.groupBy("report_date").agg(
         (F.count(F.lit(1)) - F.count_distinct("hashtag_id")).alias("_dups"),
         F.count_if(F.col("total_views") < 0).alias("_neg"),
@@ -326,7 +333,7 @@ def run_daily(wh, records: DataFrame, catalog: DataFrame, ds, run_ts, min_record
     """
     day = as_python_date(ds)
     batch = dedupe.latest_records(records.where(F.col("report_date") == as_date(day)))
-    staged = staged_rows(batch, max_id(wh.read(STAGING), "id"), run_ts).checkpoint()
+    staged = checkpointed(staged_rows(batch, max_id(wh.read(STAGING), "id"), run_ts))
     if staged.isEmpty():
         raise EmptyBatchError(f"no records for {day}; nothing changed")
     wh.replace_days(STAGING, staged, [day], present_days=[day])
@@ -371,7 +378,7 @@ def backfill(wh, records: DataFrame, catalog: DataFrame, start, end, run_ts, min
     first, last = as_python_date(start), as_python_date(end)
     all_days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
     batch = dedupe.latest_records(records.where(F.col("report_date").between(as_date(first), as_date(last))))
-    staged = staged_rows(batch, max_id(wh.read(STAGING), "id"), run_ts).checkpoint()
+    staged = checkpointed(staged_rows(batch, max_id(wh.read(STAGING), "id"), run_ts))
     with_records = distinct_days(staged, "report_date")
     outcome = {d: ("failed", "extract", "empty_batch") for d in all_days if d not in set(with_records)}
     wh.replace_days(STAGING, staged, with_records, present_days=with_records)
