@@ -484,6 +484,41 @@ SELECT hashtag_id, longest_streak_days, streak_start, streak_end, fact_days FROM
   FROM runs
 ) WHERE rn = 1"""
 
+# Warehouse writes whose results carry no generated ids ------------------------------
+
+_RANKABLE_DAYS = """known AS (
+  SELECT f.date_id, f.hashtag_id, f.views FROM tag_facts f JOIN hashtag_dim d ON d.hashtag_id = f.hashtag_id
+),
+good_days AS (
+  SELECT date_id FROM known GROUP BY date_id
+  HAVING count(*) = count(DISTINCT hashtag_id) AND count(*) FILTER (WHERE views < 0) = 0
+)"""
+
+BUILD_RANK_SQL = _with(_RANKABLE_DAYS) + """
+SELECT date_id AS report_date, hashtag_id, views AS total_views,
+       CAST(rank() OVER (ORDER BY views DESC NULLS FIRST) AS INTEGER) AS rank_by_views
+FROM known WHERE date_id = DATE '2024-03-05' AND date_id IN (SELECT date_id FROM good_days)"""
+
+RANK_REPLACE_DAY_SQL = _with(_RANKABLE_DAYS) + """
+SELECT date_id AS report_date, hashtag_id, views AS total_views,
+       CAST(rank() OVER (PARTITION BY date_id ORDER BY views DESC NULLS FIRST) AS INTEGER) AS rank_by_views
+FROM known WHERE date_id IN (SELECT date_id FROM good_days)"""
+
+STAGING_CLEAR_DAY_SQL = "SELECT * FROM tag_staging WHERE report_date <> DATE '2024-03-05'"
+
+SEED_HASHTAGS_SQL = """
+SELECT CAST(catalog_order AS BIGINT) AS hashtag_id, hashtag_name, category,
+       TIMESTAMP '2024-05-02 00:00:00' AS created_at, true AS is_active
+FROM tag_catalog"""
+
+WAREHOUSE_INIT_SQL = """
+SELECT 'agg_hashtag_rank' AS table_name, CAST(0 AS BIGINT) AS row_count
+UNION ALL SELECT 'dim_date', 4018
+UNION ALL SELECT 'dim_hashtag', (SELECT count(DISTINCT hashtag_name) FROM tag_catalog)
+UNION ALL SELECT 'fact_hashtag_daily', 0
+UNION ALL SELECT 'stg_hashtag_raw', 0
+ORDER BY table_name"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "ingest_records": INGEST_RECORDS_SQL,
@@ -536,4 +571,9 @@ BY_QUERY = {
     "category_week_over_week": CATEGORY_WEEK_OVER_WEEK_SQL,
     "quarantine_trend": QUARANTINE_TREND_SQL,
     "hashtag_streaks": HASHTAG_STREAKS_SQL,
+    "build_rank": BUILD_RANK_SQL,
+    "rank_replace_day": RANK_REPLACE_DAY_SQL,
+    "staging_clear_day": STAGING_CLEAR_DAY_SQL,
+    "seed_hashtags": SEED_HASHTAGS_SQL,
+    "warehouse_init": WAREHOUSE_INIT_SQL,
 }
