@@ -273,3 +273,19 @@ def test_bucketed_rank_equals_plain_window(spark, buckets):
     w = Window.partitionBy("date_id").orderBy(F.col("views").desc_nulls_first())
     want = {r["fact_id"]: r["r"] for r in df.select("fact_id", F.rank().over(w).alias("r")).collect()}
     assert got == want
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, odd):
+    from tagmart.plans import from_tables as ft
+
+    def run():
+        return sorted(map(tuple, ft.batch_summary(spark, odd).collect()), key=repr), sorted(
+            map(tuple, ft.late_arrival_profile(spark, odd).collect()), key=repr)
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Ho_Chi_Minh")
+    try:
+        local = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == local
