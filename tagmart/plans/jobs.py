@@ -372,6 +372,12 @@ def backfill(wh, records: DataFrame, catalog: DataFrame, start, end, run_ts, min
     fails its gate keeps its staged rows and changes no facts or ranks; a day whose
     new facts break a constraint is not loaded. Days outside the range are untouched.
 
+    The result equals daily runs in date order. In particular the dimension gets
+    exactly the names those runs would add: each passing day's run loads all of
+    staging as it stood then, so the union over passing days p is staging outside
+    the replaced days, the replaced days' previous rows after the first passing
+    day, and the new batches up to the last passing day.
+
     Returns one row per day of the range: report_date, status ('loaded' or
     'failed'), stage and check of the failure.
     """
@@ -381,6 +387,9 @@ def backfill(wh, records: DataFrame, catalog: DataFrame, start, end, run_ts, min
     staged = checkpointed(staged_rows(batch, max_id(wh.read(STAGING), "id"), run_ts))
     with_records = distinct_days(staged, "report_date")
     outcome = {d: ("failed", "extract", "empty_batch") for d in all_days if d not in set(with_records)}
+    previous = checkpointed(
+        wh.read(STAGING).where(F.col("report_date").isin(with_records)).select("hashtag_name", "report_date")
+    )
     wh.replace_days(STAGING, staged, with_records, present_days=with_records)
 
     gate = failed_days(gate_report(wh, with_records, first, last, min_records)).collect()
@@ -389,10 +398,16 @@ def backfill(wh, records: DataFrame, catalog: DataFrame, start, end, run_ts, min
         outcome[d] = ("failed", "gate", check)
     passing = [d for d in with_records if d not in gated]
 
-    load_dim_hashtag(wh, catalog, run_ts)
+    if passing:
+        names = (
+            wh.read(STAGING).where(~F.col("report_date").isin(with_records)).select("hashtag_name")
+            .unionByName(previous.where(F.col("report_date") > as_date(min(passing))).select("hashtag_name"))
+            .unionByName(staged.where(F.col("report_date") <= as_date(max(passing))).select("hashtag_name"))
+        )
+        load_dim_hashtag(wh, catalog, run_ts, staged=names)
     facts = load_facts(wh, passing, run_ts, fail_on_violation=False) if passing else {"failed": {}}
-    for d, names in facts["failed"].items():
-        outcome[d] = ("failed", "load_fact", ",".join(names))
+    for d, names_broken in facts["failed"].items():
+        outcome[d] = ("failed", "load_fact", ",".join(names_broken))
     to_rank = [d for d in passing if d not in facts["failed"]]
     ranks = rebuild_ranking(wh, to_rank, fail_on_violation=False) if to_rank else {"failed": {}}
     for d, why in ranks["failed"].items():

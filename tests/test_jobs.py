@@ -183,6 +183,29 @@ def test_backfill_equals_daily_runs(spark, sf0001):
     rank_once = rows(once.read(RANKING), drop=("rank_id", "hashtag_id"))
     rank_daily = rows(daily.read(RANKING), drop=("rank_id", "hashtag_id"))
     assert rank_once == rank_daily
+    assert rows(once.read(STAGING), drop=("id",)) == rows(daily.read(STAGING), drop=("id",))
+    assert rows(once.read(HASHTAGS), drop=("hashtag_id",)) == rows(daily.read(HASHTAGS), drop=("hashtag_id",))
+
+
+def test_backfill_equals_daily_runs_when_days_fail(spark, odd):
+    # Every day of this range fails its gate on the odd snapshot (null views).
+    start, end = D(2024, 3, 6), D(2024, 3, 8)
+    records = feed.ingest(tables.feed(spark, odd))
+    catalog = tables.catalog(spark, odd)
+    once = ft.snapshot_warehouse(spark, odd)
+    report = jobs.backfill(once, records, catalog, start, end, RUN_TS)
+    daily = ft.snapshot_warehouse(spark, odd)
+    day = start
+    while day <= end:
+        try:
+            jobs.run_daily(daily, records, catalog, day, RUN_TS)
+        except (jobs.EmptyBatchError, jobs.ConstraintError, quality.QualityGateError):
+            pass
+        day += dt.timedelta(days=1)
+    assert _facts_by_name(once) == _facts_by_name(daily)
+    assert rows(once.read(HASHTAGS), drop=("hashtag_id",)) == rows(daily.read(HASHTAGS), drop=("hashtag_id",))
+    assert rows(once.read(STAGING), drop=("id",)) == rows(daily.read(STAGING), drop=("id",))
+    assert report.where("status = 'failed'").count() + report.where("status = 'loaded'").count() == 3
 
 
 def test_warehouse_init_is_repeatable(spark, sf0001):
