@@ -11,15 +11,16 @@ job reads and rewrites only the days it touches:
     agg_hashtag_rank    daily ranking, partitioned by report_date
 
 Parquet gives no MERGE or DELETE, so writes are appends, dynamic partition
-overwrites (replace exactly the days present in the new rows) and static
-partition overwrites (clear a day). Checks run before any write. Writes are one
+overwrites (replace exactly the days present in the new rows; the tables carry
+the `partitionOverwriteMode=dynamic` option, so concurrent sessions or threads
+cannot turn an overwrite into a full-table one) and static partition overwrites
+(clear a day). Checks run before any write. Writes are one
 Spark job each, so a failed job commits nothing; a set of writes is not atomic
 across tables, and recovery is re-running the day. One writer at a time.
 """
 
 from __future__ import annotations
 
-import contextlib
 import datetime as _dt
 import hashlib
 import uuid
@@ -55,17 +56,9 @@ def storage_schema(name: str) -> T.StructType:
     return T.StructType(fields)
 
 
-@contextlib.contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str):
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+# Partitioned tables overwrite dynamically by their own option, so a write never
+# depends on (or changes) the session-wide partitionOverwriteMode.
+DYNAMIC_OPTION = "OPTIONS (partitionOverwriteMode 'dynamic')"
 
 
 def _sql_type(dt: T.DataType) -> str:
@@ -93,7 +86,7 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         for name, (schema, part) in TABLES.items():
             cols = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in storage_schema(name).fields)
-            partitioned = f" PARTITIONED BY (`{part}`)" if part else ""
+            partitioned = f" {DYNAMIC_OPTION} PARTITIONED BY (`{part}`)" if part else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({cols}) USING parquet"
                 f"{partitioned} LOCATION '{self.location(name)}'"
@@ -101,8 +94,11 @@ class Warehouse:
             if part and self._exists(self.location(name)):
                 self.spark.sql(f"ALTER TABLE {self.table_name(name)} RECOVER PARTITIONS")
             if reset:
-                empty = self.spark.createDataFrame([], storage_schema(name))
-                with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+                if part:
+                    for day in self.days(name):
+                        self.clear_day(name, day)
+                else:
+                    empty = self.spark.createDataFrame([], storage_schema(name))
                     empty.write.insertInto(self.table_name(name), overwrite=True)
         return self
 
@@ -154,8 +150,9 @@ class Warehouse:
         present = set(present_days)
         stored = self._stored(name, rows)
         if present:
-            with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-                stored.write.insertInto(self.table_name(name), overwrite=True)
+            # The table's own partitionOverwriteMode option makes this overwrite
+            # dynamic: only the days present in the rows are replaced.
+            stored.write.insertInto(self.table_name(name), overwrite=True)
             self.spark.catalog.refreshTable(self.table_name(name))
         held = set(self.days(name))
         for day in days:
@@ -180,11 +177,11 @@ class Warehouse:
         view = f"_tagmart_empty_{uuid.uuid4().hex}"
         self.spark.createDataFrame([], T.StructType(fields)).createOrReplaceTempView(view)
         try:
-            with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {self.table_name(name)} "
-                    f"PARTITION (`{part}` = DATE'{day.isoformat()}') SELECT * FROM {view}"
-                )
+            # A fully static partition spec overwrites exactly that partition.
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.table_name(name)} "
+                f"PARTITION (`{part}` = DATE'{day.isoformat()}') SELECT * FROM {view}"
+            )
         finally:
             self.spark.catalog.dropTempView(view)
         self.spark.catalog.refreshTable(self.table_name(name))
