@@ -53,12 +53,6 @@ def in_calendar(date: Column, start=schemas.CALENDAR_START, end=schemas.CALENDAR
     return date.between(as_date(start), as_date(end))
 
 
-def catalog_frame(spark: SparkSession, entries) -> DataFrame:
-    """A catalog from (name, category) pairs, ordered as listed from 1."""
-    rows = [(name, category, i + 1) for i, (name, category) in enumerate(entries)]
-    return spark.createDataFrame(rows, schemas.CATALOG)
-
-
 def categorize(names: DataFrame, catalog: DataFrame, name_column: str = "hashtag_name") -> DataFrame:
     """Add `category`: the catalog category of the exactly equal name, else 'General'.
 

@@ -18,7 +18,7 @@ from tagmart import schemas
 from tagmart.functions.dates import as_date
 from tagmart.functions.metrics import growth_percent
 from tagmart.operators.dimensions import broadcast_calendar, calendar, in_calendar
-from tagmart.operators.facts import competition_rank, rank_by_views
+from tagmart.operators.facts import rank_by_views
 
 
 def _with_dim(facts: DataFrame, dim: DataFrame, columns=("hashtag_name",)) -> DataFrame:
@@ -60,12 +60,6 @@ def period_totals(facts: DataFrame, start, end) -> DataFrame:
     )
 
 
-def day_ranking(facts: DataFrame, dim: DataFrame, ds) -> DataFrame:
-    """Facts of day ds with a known hashtag, ranked by views (nulls first)."""
-    day = _with_dim(scan_day(facts, ds), dim)
-    return competition_rank(day, ["date_id"], "views", "rank_by_views")
-
-
 def top_hashtags(facts: DataFrame, dim: DataFrame, as_of, k: int = 10) -> DataFrame:
     """The day's k best ranked hashtags; ties at the cut go to the smaller name, then id.
 
