@@ -83,7 +83,7 @@ class Warehouse:
 
     def create(self, reset: bool = False) -> "Warehouse":
         """Create missing tables (existing ones are left as they are); `reset` empties all."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_database'")
         for name, (schema, part) in TABLES.items():
             cols = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in storage_schema(name).fields)
             partitioned = f" {DYNAMIC_OPTION} PARTITIONED BY (`{part}`)" if part else ""
