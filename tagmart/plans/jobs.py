@@ -81,6 +81,17 @@ class ConstraintError(RuntimeError):
     """New rows break a table constraint; the table was left unchanged."""
 
 
+class DuplicateKeyError(ConstraintError):
+    """New rows repeat a key; pick the latest per key first (see operators.dedupe)."""
+
+
+def assert_unique(frame: DataFrame, keys) -> None:
+    """Raise DuplicateKeyError when a key occurs twice (one small aggregation)."""
+    repeated = frame.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
+    if repeated:
+        raise DuplicateKeyError(f"key {tuple(repeated[0][k] for k in keys)} occurs {repeated[0]['count']} times")
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Materialise a frame under the session's checkpoint folder and cut its lineage."""
     checkpoint_root(frame.sparkSession)
@@ -134,6 +145,7 @@ def upsert_staging(wh, latest: DataFrame, run_ts) -> list:
     """
 
     new = latest.select("hashtag_name", "report_date", *schemas.UPDATE_COLUMNS, "extracted_at")
+    assert_unique(new, ["hashtag_name", "report_date"])
     days = distinct_days(new, "report_date")
     if not days:
         return []

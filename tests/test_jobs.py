@@ -219,3 +219,11 @@ def test_warehouse_init_is_repeatable(spark, sf0001):
     assert rows(jobs.init_warehouse(Warehouse(spark, root), catalog, RUN_TS)) == first
     reset = dict(rows(jobs.init_warehouse(Warehouse(spark, root), catalog, RUN_TS, reset=True)))
     assert reset["dim_date"] == 4018 and reset["dim_hashtag"] == 24
+
+
+def test_upsert_rejects_repeated_keys(spark, wh, sf0001):
+    records = feed.ingest(tables.feed(spark, sf0001)).where(F.col("report_date") == D(2024, 3, 5))
+    before = rows(wh.read(STAGING))
+    with pytest.raises(jobs.DuplicateKeyError):
+        jobs.upsert_staging(wh, records.unionByName(records), RUN_TS)
+    assert rows(wh.read(STAGING)) == before
