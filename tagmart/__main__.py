@@ -32,7 +32,11 @@ def main(argv=None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tagmart-{args.query}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"tagmart-{args.query}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     df = getattr(from_tables, args.query)(spark, args.snapshot)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

@@ -26,6 +26,7 @@ def feed_frame(spark, rows):
 
 
 def test_ingest_types_and_quarantines(spark):
+    # Made-up landed records, some deliberately broken (bad dates, unreadable times).
     rows = [
         (1, "#ai", "2024-3-5", 10, 1, 1, 1, 0.12345, "2024-03-05T07:30:00.5+07:00"),
         (1, "#ai", "2024-03-05", 10, 1, 1, 1, None, "2024-03-05T00:00:01Z"),
@@ -50,6 +51,7 @@ def test_ingest_types_and_quarantines(spark):
 
 
 def test_latest_record_wins_and_counts_deliveries(spark):
+    # Made-up repeated deliveries of two hashtag days.
     rows = [
         (1, "#a", "2024-03-05", 10, 1, 1, 1, 0.1, "2024-03-05T01:00:00+00:00"),
         (2, "#a", "2024-03-05", 20, 1, 1, 1, 0.1, "2024-03-06T01:00:00+00:00"),

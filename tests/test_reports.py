@@ -1,4 +1,6 @@
-"""Golden cases for report tie rules and edge rows, on small frames built here."""
+"""Golden cases for report tie rules and edge rows, on small frames built here.
+
+All fact and dimension rows below are made up for the tests."""
 
 from __future__ import annotations
 
