@@ -105,7 +105,6 @@ def distinct_days(frame: DataFrame, column: str) -> list:
 
 def staged_rows(records: DataFrame, next_id_after: int, run_ts) -> DataFrame:
     """Latest records shaped as new staging rows with fresh ids, loaded at run_ts."""
-
     rows = records.select("hashtag_name", "report_date", *schemas.UPDATE_COLUMNS, "extracted_at")
     with_ids = assign_ids(rows, ["hashtag_name", "report_date"], "id", next_id_after)
     return with_ids.select(
@@ -116,12 +115,11 @@ def staged_rows(records: DataFrame, next_id_after: int, run_ts) -> DataFrame:
 
 def clear_staging_day(wh, ds) -> None:
     """Delete one report day from staging; other days are untouched."""
-
     wh.clear_day(STAGING, as_python_date(ds))
 
 
 def append_staging(wh, records: DataFrame, run_ts) -> None:
-    """Append records to staging with no key check (the legacy loader's behaviour).
+    """Append records to staging with no key check (a plain append-only load).
 
     Each row, repeats included, gets a new id and loaded_at = run_ts. An empty
     input adds nothing; a failed job writes nothing.
@@ -163,7 +161,6 @@ def upsert_staging(wh, latest: DataFrame, run_ts) -> list:
 
 def insert_absent_staging(wh, latest: DataFrame, run_ts) -> None:
     """Append records whose (hashtag_name, report_date) staging does not hold yet."""
-
     staging = wh.read(STAGING)
     new = latest.select("hashtag_name", "report_date", *schemas.UPDATE_COLUMNS, "extracted_at")
     rows = insert_if_absent(
@@ -175,7 +172,6 @@ def insert_absent_staging(wh, latest: DataFrame, run_ts) -> None:
 
 def seed_hashtags(wh, catalog: DataFrame, run_ts) -> None:
     """Preload catalog hashtags (id = catalog order); names already present are skipped."""
-
     dim = wh.read(HASHTAGS)
     rows = insert_if_absent(dim, seed_rows(catalog, run_ts), ["hashtag_name"], None, 0)
     wh.append(HASHTAGS, rows)
@@ -183,7 +179,6 @@ def seed_hashtags(wh, catalog: DataFrame, run_ts) -> None:
 
 def load_calendar(wh, start=schemas.CALENDAR_START, end=schemas.CALENDAR_END) -> None:
     """Fill the calendar; days already present are skipped."""
-
     existing = wh.read(CALENDAR)
     rows = insert_if_absent(existing, calendar(wh.spark, start, end), ["date_id"], None, 0)
     wh.append(CALENDAR, rows)
@@ -219,7 +214,6 @@ def load_dim_hashtag(wh, catalog: DataFrame, run_ts, staged: DataFrame | None =
 
 def fact_rows_for_days(wh, days) -> tuple[DataFrame, DataFrame]:
     """New fact rows of `days` rolled up from staging, and per-day dropped-row counts."""
-
     staged = wh.read(STAGING).where(F.col("report_date").isin(days))
     dim = wh.read(HASHTAGS)
     new = fact_ops.daily_rollup(staged, dim).drop("source_rows")
@@ -234,7 +228,6 @@ def fact_rows_for_days(wh, days) -> tuple[DataFrame, DataFrame]:
 
 def violating_days(new_facts: DataFrame) -> DataFrame:
     """Days whose new fact rows break a value constraint, with the broken constraint names."""
-
     return (
         new_facts.select("date_id", F.explode(broken_constraints()).alias("constraint_name"))
         .groupBy("date_id")
@@ -283,7 +276,6 @@ def load_facts(wh, days, run_ts, fail_on_violation: bool = True) -> dict:
 
 def ranking_rows(wh, days) -> DataFrame:
     """Rank rows of `days` from the stored facts with a known hashtag."""
-
     facts = wh.read(FACTS).where(F.col("date_id").isin(days))
     ids = wh.read(HASHTAGS).select(F.col("hashtag_id").alias("_id")).distinct()
     known = facts.join(ids, facts["hashtag_id"] == ids["_id"], "inner")
