@@ -31,6 +31,18 @@ def as_date(value) -> Column:
     return F.lit(value).cast("date")
 
 
+def run_timestamp(value=None) -> _dt.datetime:
+    """One run timestamp (UTC wall time) for every default column a job fills.
+
+    Taken once on the Spark driver when not given, so all rows of a run agree.
+    """
+    if value is None:
+        return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    if isinstance(value, str):
+        return _dt.datetime.fromisoformat(value)
+    return value
+
+
 def as_timestamp_ntz(value) -> Column:
     """A wall-time literal from a `datetime`, an ISO string or a Column."""
     if isinstance(value, Column):

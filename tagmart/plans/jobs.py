@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagmart import schemas
-from tagmart.functions.dates import as_date, as_timestamp_ntz
+from tagmart.functions.dates import as_date, as_timestamp_ntz, run_timestamp
 from tagmart.operators import dedupe
 from tagmart.operators import facts as fact_ops
 from tagmart.operators.dimensions import (
@@ -118,12 +118,13 @@ def clear_staging_day(wh, ds) -> None:
     wh.clear_day(STAGING, as_python_date(ds))
 
 
-def append_staging(wh, records: DataFrame, run_ts) -> None:
+def append_staging(wh, records: DataFrame, run_ts=None) -> None:
     """Append records to staging with no key check (a plain append-only load).
 
     Each row, repeats included, gets a new id and loaded_at = run_ts. An empty
     input adds nothing; a failed job writes nothing.
     """
+    run_ts = run_timestamp(run_ts)
     start = max_id(wh.read(STAGING), "id")
     cols = ["hashtag_name", "report_date", *schemas.UPDATE_COLUMNS, "extracted_at"]
     copies = records.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
@@ -134,13 +135,14 @@ def append_staging(wh, records: DataFrame, run_ts) -> None:
     wh.append(STAGING, with_ids.drop("_copy").withColumn("loaded_at", as_timestamp_ntz(run_ts)))
 
 
-def upsert_staging(wh, latest: DataFrame, run_ts) -> list:
+def upsert_staging(wh, latest: DataFrame, run_ts=None) -> list:
     """Merge latest records into staging on (hashtag_name, report_date).
 
     Existing keys take the new counters, rate and extracted_at (nulls included)
     and keep id and loaded_at; new keys get a new id and loaded_at = run_ts.
     Only the days the input touches are rewritten. Returns those days.
     """
+    run_ts = run_timestamp(run_ts)
 
     new = latest.select("hashtag_name", "report_date", *schemas.UPDATE_COLUMNS, "extracted_at")
     assert_unique(new, ["hashtag_name", "report_date"])
@@ -159,8 +161,9 @@ def upsert_staging(wh, latest: DataFrame, run_ts) -> list:
     return days
 
 
-def insert_absent_staging(wh, latest: DataFrame, run_ts) -> None:
+def insert_absent_staging(wh, latest: DataFrame, run_ts=None) -> None:
     """Append records whose (hashtag_name, report_date) staging does not hold yet."""
+    run_ts = run_timestamp(run_ts)
     staging = wh.read(STAGING)
     new = latest.select("hashtag_name", "report_date", *schemas.UPDATE_COLUMNS, "extracted_at")
     rows = insert_if_absent(
@@ -170,8 +173,9 @@ def insert_absent_staging(wh, latest: DataFrame, run_ts) -> None:
     wh.append(STAGING, rows)
 
 
-def seed_hashtags(wh, catalog: DataFrame, run_ts) -> None:
+def seed_hashtags(wh, catalog: DataFrame, run_ts=None) -> None:
     """Preload catalog hashtags (id = catalog order); names already present are skipped."""
+    run_ts = run_timestamp(run_ts)
     dim = wh.read(HASHTAGS)
     rows = insert_if_absent(dim, seed_rows(catalog, run_ts), ["hashtag_name"], None, 0)
     wh.append(HASHTAGS, rows)
@@ -184,12 +188,13 @@ def load_calendar(wh, start=schemas.CALENDAR_START, end=schemas.CALENDAR_END) ->
     wh.append(CALENDAR, rows)
 
 
-def init_warehouse(wh, catalog: DataFrame, run_ts, reset: bool = False) -> DataFrame:
+def init_warehouse(wh, catalog: DataFrame, run_ts=None, reset: bool = False) -> DataFrame:
     """Create the five tables if missing, fill the calendar, preload the catalog.
 
     Running it again changes no data; only `reset` empties the tables first.
     Returns each table's row count.
     """
+    run_ts = run_timestamp(run_ts)
 
     wh.create(reset=reset)
     load_calendar(wh)
@@ -197,9 +202,10 @@ def init_warehouse(wh, catalog: DataFrame, run_ts, reset: bool = False) -> DataF
     return table_counts([(name, wh.read(name)) for name in TABLES])
 
 
-def load_dim_hashtag(wh, catalog: DataFrame, run_ts, staged: DataFrame | None = None) -> None:
+def load_dim_hashtag(wh, catalog: DataFrame, run_ts=None, staged: DataFrame | None = None) -> None:
     """Append every staged name the dimension lacks: catalog category or General,
     active, created at run_ts, with a new stable id. Existing rows never change."""
+    run_ts = run_timestamp(run_ts)
 
     dim = wh.read(HASHTAGS)
     staged = staged if staged is not None else wh.read(STAGING)
@@ -235,10 +241,11 @@ def violating_days(new_facts: DataFrame) -> DataFrame:
     )
 
 
-def upsert_facts(wh, new_facts: DataFrame, run_ts) -> list:
+def upsert_facts(wh, new_facts: DataFrame, run_ts=None) -> list:
     """Merge fact rows on (date_id, hashtag_id): replace metrics (nulls included),
     keep fact_id and created_at; new keys get a new fact_id and created_at = run_ts.
     Only the fact days the new rows touch are rewritten. Returns those days."""
+    run_ts = run_timestamp(run_ts)
 
     new = new_facts.select("date_id", "hashtag_id", *schemas.UPDATE_COLUMNS)
     days = distinct_days(new, "date_id")
@@ -255,7 +262,7 @@ def upsert_facts(wh, new_facts: DataFrame, run_ts) -> list:
     return days
 
 
-def load_facts(wh, days, run_ts, fail_on_violation: bool = True) -> dict:
+def load_facts(wh, days, run_ts=None, fail_on_violation: bool = True) -> dict:
     """Load facts of `days` from staging, all or nothing per day.
 
     Days whose new rows break a constraint are not written: with
@@ -263,6 +270,7 @@ def load_facts(wh, days, run_ts, fail_on_violation: bool = True) -> dict:
     days are skipped and reported. Returns {'loaded': days, 'failed': {day: names},
     'dropped': per-day dropped row counts}.
     """
+    run_ts = run_timestamp(run_ts)
     new, dropped = fact_rows_for_days(wh, days)
     new = checkpointed(new)
     bad = {r["date_id"]: list(r["constraints"]) for r in violating_days(new).collect()}
@@ -322,7 +330,7 @@ def gate_report(wh, days, start, end, min_records: int = 1) -> DataFrame:
     return quality_report(wh.spark, staged, start, end, min_records)
 
 
-def run_daily(wh, records: DataFrame, catalog: DataFrame, ds, run_ts, min_records: int = 1) -> dict:
+def run_daily(wh, records: DataFrame, catalog: DataFrame, ds, run_ts=None, min_records: int = 1) -> dict:
     """The idempotent daily run for report day `ds`.
 
     1. Take the latest record per hashtag of day ds from `records`; an empty batch
@@ -335,6 +343,7 @@ def run_daily(wh, records: DataFrame, catalog: DataFrame, ds, run_ts, min_record
     6. Rebuild the day's ranking.
     Raises EmptyBatchError, QualityGateError or ConstraintError on failure.
     """
+    run_ts = run_timestamp(run_ts)
     day = as_python_date(ds)
     batch = dedupe.latest_records(records.where(F.col("report_date") == as_date(day)))
     staged = checkpointed(staged_rows(batch, max_id(wh.read(STAGING), "id"), run_ts))
@@ -366,7 +375,7 @@ def daily_output(wh, ds, ranked: bool) -> DataFrame:
     )
 
 
-def backfill(wh, records: DataFrame, catalog: DataFrame, start, end, run_ts, min_records: int = 1) -> DataFrame:
+def backfill(wh, records: DataFrame, catalog: DataFrame, start, end, run_ts=None, min_records: int = 1) -> DataFrame:
     """Run the daily load for every day of [start, end] at once, each day on its own.
 
     One set of jobs covers the whole range (no loop over days): staging days with
@@ -385,6 +394,7 @@ def backfill(wh, records: DataFrame, catalog: DataFrame, start, end, run_ts, min
     Returns one row per day of the range: report_date, status ('loaded' or
     'failed'), stage and check of the failure.
     """
+    run_ts = run_timestamp(run_ts)
     first, last = as_python_date(start), as_python_date(end)
     all_days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
     batch = dedupe.latest_records(records.where(F.col("report_date").between(as_date(first), as_date(last))))
