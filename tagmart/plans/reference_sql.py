@@ -519,6 +519,42 @@ UNION ALL SELECT 'fact_hashtag_daily', 0
 UNION ALL SELECT 'stg_hashtag_raw', 0
 ORDER BY table_name"""
 
+def _fold_md5(text: str) -> str:
+    digest = f"md5({text})"
+    acc = "CAST(0 AS HUGEINT)"
+    for i in range(4):
+        chunk = f"CAST(('0x' || substr({digest}, {8 * i + 1}, 8)) AS UBIGINT)"
+        acc = f"(({acc} * 4294967296 + {chunk}) % 100000000)"
+    return f"CAST({acc} AS BIGINT)"
+
+
+STABLE_KEY_HASH_SQL = _with(TYPED_FEED_CTE, LATEST_CTE) + f"""
+SELECT hashtag_name, report_date,
+       {_fold_md5("hashtag_name || '_' || strftime(report_date, '%Y-%m-%d')")} AS key_hash
+FROM latest"""
+
+
+def _null_profile_sql() -> str:
+    from tagmart import schemas
+
+    parts = []
+    for table, schema in schemas.INPUT_TABLES.items():
+        for field in schema.fields:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count, "
+                f"count(*) FILTER (WHERE \"{field.name}\" IS NULL) AS null_count FROM {table}"
+            )
+    union = "\nUNION ALL ".join(parts)
+    return (
+        "SELECT table_name, column_name, row_count, null_count, "
+        "CASE WHEN row_count > 0 THEN 100.0 * null_count / row_count END AS null_percent, "
+        "CASE WHEN row_count > 0 THEN 100.0 * null_count / row_count <= 0 END AS within_limit\n"
+        f"FROM ({union})"
+    )
+
+
+NULL_PROFILE_SQL = _null_profile_sql()
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "ingest_records": INGEST_RECORDS_SQL,
@@ -571,6 +607,9 @@ BY_QUERY = {
     "category_week_over_week": CATEGORY_WEEK_OVER_WEEK_SQL,
     "quarantine_trend": QUARANTINE_TREND_SQL,
     "hashtag_streaks": HASHTAG_STREAKS_SQL,
+    "daily_rollup": DAILY_ROLLUP_SQL,
+    "stable_key_hash": STABLE_KEY_HASH_SQL,
+    "null_profile": NULL_PROFILE_SQL,
     "build_rank": BUILD_RANK_SQL,
     "rank_replace_day": RANK_REPLACE_DAY_SQL,
     "staging_clear_day": STAGING_CLEAR_DAY_SQL,
