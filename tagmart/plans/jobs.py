@@ -26,7 +26,7 @@ from tagmart.operators.dimensions import (
 )
 from tagmart.operators.merge import assign_ids, insert_if_absent, max_id, upsert
 from tagmart.operators.profiling import table_counts
-from tagmart.operators.quality import assert_gate, broken_constraints, failed_days, quality_report
+from tagmart.operators.quality import FACT_CHECKS, assert_gate, broken_constraints, failed_days, quality_report
 from tagmart.session import checkpoint_root
 from tagmart.sources.warehouse import CALENDAR, FACTS, HASHTAGS, RANKING, STAGING, TABLES
 
@@ -241,14 +241,14 @@ def violating_days(new_facts: DataFrame) -> DataFrame:
     )
 
 
-def upsert_facts(wh, new_facts: DataFrame, run_ts=None) -> list:
+def upsert_facts(wh, new_facts: DataFrame, run_ts=None, days=None) -> list:
     """Merge fact rows on (date_id, hashtag_id): replace metrics (nulls included),
     keep fact_id and created_at; new keys get a new fact_id and created_at = run_ts.
-    Only the fact days the new rows touch are rewritten. Returns those days."""
+    Only the fact days the new rows touch (`days`, counted when not given) are
+    rewritten. Returns those days."""
     run_ts = run_timestamp(run_ts)
-
     new = new_facts.select("date_id", "hashtag_id", *schemas.UPDATE_COLUMNS)
-    days = distinct_days(new, "date_id")
+    days = distinct_days(new, "date_id") if days is None else sorted(days)
     if not days:
         return []
     facts = wh.read(FACTS)
@@ -273,15 +273,28 @@ def load_facts(wh, days, run_ts=None, fail_on_violation: bool = True) -> dict:
     run_ts = run_timestamp(run_ts)
     new, dropped = fact_rows_for_days(wh, days)
     new = checkpointed(new)
-    bad = {r["date_id"]: list(r["constraints"]) for r in violating_days(new).collect()}
+    broken = constraint_summary(new)
+    bad = {d: names for d, names in broken.items() if names}
     if bad and fail_on_violation:
         day, names = sorted(bad.items())[0]
         raise ConstraintError(f"new facts of {day} break {', '.join(names)}; facts unchanged")
-    good = [d for d in days if d not in bad]
-    loaded = upsert_facts(wh, new.where(F.col("date_id").isin(good)), run_ts) if good else []
+    good = [d for d in broken if d not in bad]
+    loaded = upsert_facts(wh, new.where(F.col("date_id").isin(good)), run_ts, days=good) if good else []
     return {"loaded": loaded, "failed": bad, "dropped": dropped}
 
 
+def constraint_summary(new_facts: DataFrame) -> dict:
+    """{day: names of the constraints its new fact rows break} for every day present.
+
+    One aggregation of per-constraint counts per day (null values pass)."""
+    counts = new_facts.groupBy("date_id").agg(
+        *[F.count_if(~pred()).alias(name) for name, pred in FACT_CHECKS]
+    )
+    return {
+        r["date_id"]: [name for name, _ in FACT_CHECKS if r[name] > 0] for r in counts.collect()
+    }
+
+
 def ranking_rows(wh, days) -> DataFrame:
     """Rank rows of `days` from the stored facts with a known hashtag."""
     facts = wh.read(FACTS).where(F.col("date_id").isin(days))
@@ -301,13 +314,15 @@ def rebuild_ranking(wh, days, fail_on_violation: bool = True) -> dict:
     """
 
     rows = checkpointed(ranking_rows(wh, days))
-    problems = rows.groupBy("report_date").agg(
+    per_day = rows.groupBy("report_date").agg(
         (F.count(F.lit(1)) - F.count_distinct("hashtag_id")).alias("_dups"),
         F.count_if(F.col("total_views") < 0).alias("_neg"),
-    ).where((F.col("_dups") > 0) | (F.col("_neg") > 0))
+    ).collect()
+    present = [r["report_date"] for r in per_day]
     bad = {
         r["report_date"]: ("duplicate_hashtag" if r["_dups"] > 0 else "negative_views")
-        for r in problems.collect()
+        for r in per_day
+        if r["_dups"] > 0 or r["_neg"] > 0
     }
     if bad and fail_on_violation:
         day, why = sorted(bad.items())[0]
@@ -317,7 +332,7 @@ def rebuild_ranking(wh, days, fail_on_violation: bool = True) -> dict:
         ranking = wh.read(RANKING)
         keep = rows.where(F.col("report_date").isin(good))
         with_ids = assign_ids(keep, ["report_date", "hashtag_id"], "rank_id", max_id(ranking, "rank_id"))
-        wh.replace_days(RANKING, with_ids, good, present_days=distinct_days(keep, "report_date"))
+        wh.replace_days(RANKING, with_ids, good, present_days=[d for d in present if d in set(good)])
     return {"loaded": good, "failed": bad}
 
 
