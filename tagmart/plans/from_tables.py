@@ -194,6 +194,14 @@ def dq_report(spark: SparkSession, root: str, start=GATE_RANGE[0], end=GATE_RANG
     return quality.quality_report(spark, _day_frame(spark, root), start, end, min_records)
 
 
+def gate_day(spark: SparkSession, root: str, ds=DS, min_records: int = 1) -> DataFrame:
+    """The quality report of one landed day; raises QualityGateError naming the first
+    failed check and its count when the day fails."""
+    report = quality.quality_report(spark, _day_frame(spark, root), ds, ds, min_records)
+    quality.assert_gate(report)
+    return report
+
+
 def violations_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse rows whose required columns are null."""
     return quality.violations_not_null(

@@ -291,3 +291,13 @@ def test_results_do_not_depend_on_session_time_zone(spark, odd):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == local
+
+
+def test_gate_day_raises_with_check_and_count(spark, odd, sf001):
+    from tagmart.plans import from_tables as ft
+
+    with pytest.raises(quality.QualityGateError) as err:
+        ft.gate_day(spark, odd, D(2024, 3, 6))
+    assert err.value.check_name in quality.CHECK_ORDER and err.value.observed > 0
+    with pytest.raises(quality.QualityGateError, match="min_records = 0"):
+        ft.gate_day(spark, sf001, D(2029, 1, 1))
