@@ -16,7 +16,7 @@ from tagmart import schemas
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One input table, read with its declared schema (never inferred)."""
     schema = schemas.INPUT_TABLES[name]
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(schema).parquet(f"{str(root).rstrip('/')}/{name}.parquet")
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
