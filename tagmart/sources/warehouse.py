@@ -70,7 +70,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self.database = database or "tagmart_" + hashlib.md5(self.root.encode()).hexdigest()[:12]
 
     # ------------------------------------------------------------ lifecycle
