@@ -23,7 +23,10 @@ ISO_INSTANT_PATTERN = (
 
 
 def as_date(value) -> Column:
-    """A date literal from a `datetime.date`, an ISO string or a Column."""
+    """A date literal from a `datetime.date`, an ISO string or a Column; None means
+    today (`current_date`, fixed once per query)."""
+    if value is None:
+        return F.current_date()
     if isinstance(value, Column):
         return value
     if isinstance(value, _dt.date):
