@@ -25,6 +25,14 @@ def _to_smallest(edges: DataFrame, smaller_only: bool) -> DataFrame:
     return linked.filter("node > root").distinct()
 
 
+def _unfinished(edges: DataFrame) -> DataFrame:
+    """Nodes with several roots, and roots that have a root themselves."""
+    ends = edges.select(F.col("node").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(
+        edges.select(F.col("root").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.sum("down").alias("down")).filter("up + least(down, 1) > 1")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """node and root, the smallest node it is connected to, for all nodes but the roots.
 
@@ -33,10 +41,6 @@ def components(edges: DataFrame) -> DataFrame:
     rounds logarithmic in the longest path.
     """
     edges = checkpointed(edges.distinct())
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges
-        before = state
+    while not _unfinished(edges).isEmpty():
         edges = checkpointed(_to_smallest(checkpointed(_to_smallest(edges, False)), True))
+    return edges

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_intdigest
 
@@ -27,6 +27,7 @@ SIMILAR_PERCENT = 80
 BANDS = 32
 BAND_BINS = 5  # a pair at 80 % similarity misses all 32 bands three times in a million
 BINS = BANDS * BAND_BINS
+CENTRES = 3
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BORROW = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
 
@@ -115,10 +116,17 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return both.filter(similar("node_text", "root_text")).select("node", "root")
 
 
+def _first(turn: int, k: int) -> Column:
+    """A bucket's centre as {node, group, size}: its smallest node at first, later those that come first by a hash."""
+    centre = F.struct("node", "group", "size")
+    return F.min(centre) if turn == 0 else F.min_by(centre, F.xxhash64(F.lit(turn * CENTRES + k), "bucket", "node"))
+
+
 def _links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """node and root of every member of a bucket that is similar to members of another class, directly or not.
 
-    members holds bucket and node for each class of equal sets.
+    members holds bucket, node and size of the set for each class of equal sets. Sets of too
+    different sizes can't be similar and are not compared.
     """
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     members = checkpointed(members.join(checkpointed(shared), "bucket"))
@@ -129,18 +137,20 @@ def _links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
             placed = members.withColumn("group", F.col("node"))
         else:
             placed = members.join(links, "node", "left").select(
-                "bucket", "node", F.coalesce("root", "node").alias("group")
+                "bucket", "node", "size", F.coalesce("root", "node").alias("group")
             )
-        order = F.struct(F.xxhash64(F.lit(turn), "bucket", "node") if turn else F.lit(0), "node", "group")
         centres = placed.groupBy("bucket").agg(
-            F.min(order).alias("centre"), F.min("group").alias("low"), F.max("group").alias("high")
+            *[_first(turn, k).alias(f"centre_{k}") for k in range(CENTRES if turn else 1)],
+            F.min("group").alias("low"),
+            F.max("group").alias("high"),
         )
-        centres = checkpointed(centres.filter("low < high").select("bucket", "centre.node", "centre.group"))
-        centres = centres.toDF("bucket", "centre", "centre_group")
+        mixed = centres.filter("low < high").select("bucket", F.array(*centres.columns[1:-2]).alias("centres"))
         pairs = (
-            placed.join(centres, "bucket")
-            .filter("group <> centre_group")
-            .select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("root"))
+            placed.join(checkpointed(mixed), "bucket")
+            .select("node", "group", "size", F.explode(F.array_distinct("centres")).alias("centre"))
+            .filter("group <> centre.group")
+            .filter(100 * F.least("size", "centre.size") >= percent * F.greatest("size", "centre.size"))
+            .select(F.greatest("node", "centre.node").alias("node"), F.least("node", "centre.node").alias("root"))
             .distinct()
         )
         pairs = checkpointed(pairs if tried is None else pairs.join(tried, ["node", "root"], "left_anti"))
@@ -167,7 +177,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     usable = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = checkpointed(usable.groupBy(*same).agg(F.min("doc_id").alias("node")))
     members = usable.join(classes.withColumnRenamed("node", "doc_id"), [*same, "doc_id"], "left_semi")
-    links = _links(members.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node")), texts, words, percent)
+    members = members.select(
+        F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")
+    )
+    links = _links(members, texts, words, percent)
     roots = checkpointed(classes.join(links, "node", "left").select(*same, F.coalesce("root", "node").alias("root")))
     component = F.when(F.col("n_shingles") > 0, F.least("root", "doc_id")).otherwise(F.col("doc_id"))
     return signed.join(roots, same, "left").select(
