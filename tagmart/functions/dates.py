@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 # A report day: four-digit year, one- or two-digit month and day, joined by '-'.
 REPORT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
-# An ISO-8601 instant: date, 'T' or space, hours and minutes, optional seconds and
-# fraction (up to microseconds), then an optional zone: 'Z' or an offset +HH:MM.
+# An ISO-8601 instant in the extended or basic layout: date, 'T' or space, hours and
+# minutes, optional seconds and fraction of any length, then an optional zone: 'Z' or
+# an offset +HH:MM, +HHMM or +HH.
 ISO_INSTANT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?"
+    r"|[0-9]{8}[T ][0-9]{4}([0-9]{2}([.,][0-9]+)?)?)"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 )
 
 
@@ -76,26 +78,22 @@ def report_date_spellings(day: _dt.date) -> list[str]:
 def parse_instant_utc(text: Column) -> Column:
     """UTC wall time (timestamp_ntz) of an ISO-8601 instant; null if unreadable.
 
-    An offset such as +07:00 is subtracted, `Z` or a missing zone means UTC. One
-    layout check, then plain string slicing: the local part is cast to
-    timestamp_ntz and the offset, read from the last six characters, is taken
-    off. Nothing depends on the session time zone.
+    An offset such as +07:00 is subtracted, `Z` or a missing zone means UTC.
+    Fractions are cut to microseconds. After one layout check the local part's
+    digits are taken by position, which is the same for both layouts. Nothing
+    depends on the session time zone.
     """
-    n = F.char_length(text)
-    tail = F.substring(text, -6, 6)
-    has_offset = tail.rlike(r"^[+-][0-9]{2}:[0-9]{2}$")
-    local = (
-        F.when(text.endswith("Z"), F.left(text, n - 1))
-        .when(has_offset, F.left(text, n - 6))
-        .otherwise(text)
-        .try_cast("timestamp_ntz")
-    )
-    sign = F.when(F.left(tail, F.lit(1)) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset = F.when(
-        has_offset,
-        sign * (F.substring(tail, 2, 2).cast("int") * 60 + F.substring(tail, 5, 2).cast("int")),
-    ).otherwise(F.lit(0))
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.timestamp_add("MINUTE", -offset, local))
+    clock = F.substring(text, 10, 1000)  # behind the date, whose own '-' is no offset
+    zone = F.regexp_extract(clock, r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$", 1)
+    local = F.translate(F.left(text, F.char_length(text) - F.char_length(zone)), ",-:T ", ".")
+    whole = F.rpad(F.split_part(local, F.lit("."), F.lit(1)), 14, "0")
+    fraction = F.rpad(F.left(F.split_part(local, F.lit("."), F.lit(2)), F.lit(6)), 6, "0")
+    stamp = F.regexp_replace(whole, "^(....)(..)(..)(..)(..)(..)$", "$1-$2-$3 $4:$5:$6")
+    shift = F.rpad(F.translate(F.substring(zone, 2, 5), ":", ""), 4, "0")
+    minutes = F.coalesce(F.left(shift, F.lit(2)).try_cast("int") * 60 + F.right(shift, F.lit(2)).try_cast("int"), F.lit(0))
+    offset = F.when(zone.startswith("-"), -minutes).otherwise(minutes)
+    instant = F.timestamp_add("MINUTE", -offset, F.concat_ws(".", stamp, fraction).try_cast("timestamp_ntz"))
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), instant)
 
 
 def day_of_week_sunday0(date: Column) -> Column:

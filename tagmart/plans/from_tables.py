@@ -164,6 +164,12 @@ def _day_frame(spark: SparkSession, root: str) -> DataFrame:
     return feed_ops.day_frame(tables.feed(spark, root))
 
 
+def _days_frame(spark: SparkSession, root: str, start: _dt.date, end: _dt.date) -> DataFrame:
+    """`_day_frame` for a range of days, chosen on the raw text so that the scan can skip the others."""
+    days = [start + _dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    return feed_ops.day_frame(feed_ops.of_days(tables.feed(spark, root), days))
+
+
 def dq_null_hashtag(spark: SparkSession, root: str) -> DataFrame:
     """Per report day: records without a hashtag name."""
     return quality.single_check(_day_frame(spark, root), "null_hashtag")
@@ -186,18 +192,18 @@ def dq_negative_engagement(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_min_records(spark: SparkSession, root: str, start=GATE_RANGE[0], end=GATE_RANGE[1], min_records: int = 1) -> DataFrame:
     """Per requested day: records, and whether there are at least min_records."""
-    return quality.min_records_check(spark, _day_frame(spark, root), start, end, min_records)
+    return quality.min_records_check(spark, _days_frame(spark, root, start, end), start, end, min_records)
 
 
 def dq_report(spark: SparkSession, root: str, start=GATE_RANGE[0], end=GATE_RANGE[1], min_records: int = 1) -> DataFrame:
     """The five checks per requested day with the first failure of each day."""
-    return quality.quality_report(spark, _day_frame(spark, root), start, end, min_records)
+    return quality.quality_report(spark, _days_frame(spark, root, start, end), start, end, min_records)
 
 
 def gate_day(spark: SparkSession, root: str, ds=DS, min_records: int = 1) -> DataFrame:
     """The quality report of one landed day; raises QualityGateError naming the first
     failed check and its count when the day fails."""
-    report = quality.quality_report(spark, _day_frame(spark, root), ds, ds, min_records)
+    report = quality.quality_report(spark, _days_frame(spark, root, ds, ds), ds, ds, min_records)
     quality.assert_gate(report)
     return report
 

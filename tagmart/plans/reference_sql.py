@@ -13,7 +13,7 @@ from __future__ import annotations
 # Shared building blocks --------------------------------------------------------
 
 # ISO-8601 instant with optional seconds, fraction and zone.
-_ISO = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)(Z|([+-])([0-9]{2}):([0-9]{2}))?$"
+_ISO = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)(Z|([+-])([0-9]{2}):([0-9]{2}))?$"
 
 
 def _g(i: int) -> str:
@@ -276,15 +276,17 @@ WHERE c.year = 2024 GROUP BY f.date_id, d.hashtag_name ORDER BY f.date_id DESC""
 _GROWTH = _half_away("((cur - prev) * 100)", "prev", 2)
 
 WEEK_OVER_WEEK_SQL = f"""
-WITH cur_w AS (
-  SELECT hashtag_id, sum(views) AS cur FROM tag_facts WHERE date_id >= DATE '2024-03-02' GROUP BY hashtag_id
-), prev_w AS (
-  SELECT hashtag_id, sum(views) AS prev FROM tag_facts
-  WHERE date_id BETWEEN DATE '2024-02-24' AND DATE '2024-03-02' GROUP BY hashtag_id
-)
-SELECT d.hashtag_name, CAST(c.cur AS BIGINT) AS current_week, CAST(p.prev AS BIGINT) AS previous_week,
+SELECT hashtag_name, CAST(cur AS BIGINT) AS current_week, CAST(prev AS BIGINT) AS previous_week,
        CAST(CAST({_GROWTH} AS DOUBLE) / 100 AS DECIMAL(22,2)) AS growth_percent
-FROM cur_w c LEFT JOIN prev_w p ON p.hashtag_id = c.hashtag_id JOIN hashtag_dim d ON d.hashtag_id = c.hashtag_id
+FROM (
+  SELECT hashtag_id, any_value(hashtag_name) AS hashtag_name,
+         sum(views) FILTER (date_id >= DATE '2024-03-02') AS cur,
+         sum(views) FILTER (date_id <= DATE '2024-03-02') AS prev
+  FROM tag_facts JOIN hashtag_dim USING (hashtag_id)
+  WHERE date_id >= DATE '2024-02-24'
+  GROUP BY hashtag_id
+  HAVING max(date_id) >= DATE '2024-03-02'
+)
 ORDER BY growth_percent DESC NULLS LAST"""
 
 TREND_14_DAY_SQL = """

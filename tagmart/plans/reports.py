@@ -201,10 +201,11 @@ def overview_kpis(facts: DataFrame, dim: DataFrame, start, end) -> DataFrame:
     f = facts.where(F.col("date_id").between(as_date(start), as_date(end)))
     per_name = _with_dim(f, dim).groupBy("hashtag_name").agg(
         F.sum("views").alias("_views"),
-        F.sum(F.col("engagement_rate").cast("decimal(30,4)")).alias("_rate_sum"),
+        F.sum("engagement_rate").cast("decimal(20,4)").alias("_rate_sum"),
         F.count("engagement_rate").alias("_rate_n"),
     )
-    mean = (F.col("_rate_sum") / F.col("_rate_n").cast("decimal(20,0)"))
+    # These widths leave the quotient 17 decimal places, so that close means do not tie.
+    mean = F.col("_rate_sum") / F.col("_rate_n").cast("decimal(12,0)")
     leaders = per_name.agg(
         F.sum("_views").alias("total_views"),
         F.min(F.when(F.col("_views").isNotNull(), F.struct((-F.col("_views")).alias("k"), F.col("hashtag_name").alias("n")))).alias("_top_views"),

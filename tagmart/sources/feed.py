@@ -74,14 +74,18 @@ def ingest(feed: DataFrame) -> DataFrame:
     return _as_record(typed(feed).where(F.col("reason").isNull()))
 
 
+def of_days(feed: DataFrame, days) -> DataFrame:
+    """Raw records of the given report days, in every spelling `parse_report_date` reads."""
+    return feed.where(F.col("report_date").isin(sorted({s for day in days for s in report_date_spellings(day)})))
+
+
 def ingest_days(feed: DataFrame, days) -> DataFrame:
     """`ingest` restricted to records of the given report days.
 
     The day filter runs on the raw text first (every spelling of each day), so
     the scan can skip other days and only the kept records are parsed.
     """
-    spellings = sorted({s for day in days for s in report_date_spellings(day)})
-    return ingest(feed.where(F.col("report_date").isin(spellings)))
+    return ingest(of_days(feed, days))
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
