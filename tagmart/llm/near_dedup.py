@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_intdigest
 
-from tagmart.llm.common import checkpointed, id_and_text, portions, table, tokens
+from tagmart.llm.common import checkpointed, id_and_text, portions, stored, table, tokens
 from tagmart.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -129,7 +129,9 @@ def _links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     different sizes can't be similar and are not compared.
     """
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    members = checkpointed(members.join(checkpointed(shared), "bucket"))
+    members = stored(members.join(checkpointed(shared), "bucket"), "bucket-members")
+    compared = members.select(F.col("node").alias("doc_id")).distinct()
+    texts = stored(texts.join(compared, "doc_id", "left_semi"), "compared-texts")
     links = tried = None
     turn = 0
     while True:
@@ -172,7 +174,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     have no component. Other columns are ignored.
     """
     texts = id_and_text(docs)
-    signed = checkpointed(signatures(texts, words))
+    signed = stored(signatures(texts, words), "signatures")
     same = ["set_high", "set_low"]
     usable = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = checkpointed(usable.groupBy(*same).agg(F.min("doc_id").alias("node")))
