@@ -69,6 +69,16 @@ def text_features(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def sample_features(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """text_features of a whole sample, read in portions to spare the Spark driver's memory."""
+    found, done = [], 0
+    for part in portions(iter([texts.to_frame("text")])):
+        text, feature = text_features(part["text"])
+        found.append(np.stack([text + done, feature]).astype(np.int32))
+        done += len(part)
+    return tuple(np.concatenate(found, axis=1))
+
+
 @dataclass(frozen=True)
 class OrdinalModel:
     """Grade above k has the probability sigmoid(score - thresholds[k])."""
@@ -85,11 +95,11 @@ class OrdinalModel:
 
 def train(texts: pd.Series, grades: np.ndarray, n_grades: int = GRADES, steps: int = STEPS) -> OrdinalModel:
     """Fit by Adam on the cumulative-link likelihood; features in fewer than MIN_DOCS texts weigh nothing."""
-    text, feature = text_features(texts)
     weights = np.zeros((1 << BITS) + 256)
     thresholds = np.linspace(-1, 1, n_grades - 1)
     if not len(texts):
         return OrdinalModel(weights, thresholds - 30)
+    text, feature = sample_features(texts)
     common = np.bincount(feature, minlength=len(weights)) >= MIN_DOCS
     text, feature = text[common[feature]], feature[common[feature]]
     used, column = np.unique(feature, return_inverse=True)
