@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagmart.llm.common import checkpointed
+from tagmart.llm.common import stored
 
 
 def _to_smallest(edges: DataFrame, smaller_only: bool) -> DataFrame:
@@ -19,7 +19,7 @@ def _to_smallest(edges: DataFrame, smaller_only: bool) -> DataFrame:
         around = around.unionAll(edges.select(F.col("root").alias("node"), F.col("node").alias("other")))
     least = around.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
     moved = around if smaller_only else around.filter("other > node")
-    linked = moved.join(checkpointed(least), "node").select(F.col("other").alias("node"), F.col("least").alias("root"))
+    linked = moved.join(stored(least, "smallest"), "node").select(F.col("other").alias("node"), F.col("least").alias("root"))
     if smaller_only:
         linked = linked.unionAll(least.select("node", F.col("least").alias("root")))
     return linked.filter("node > root").distinct()
@@ -40,7 +40,7 @@ def components(edges: DataFrame) -> DataFrame:
     makes them flatter; the loop ends when each is a star, which takes a number of
     rounds logarithmic in the longest path.
     """
-    edges = checkpointed(edges.distinct())
+    edges = stored(edges.distinct(), "edges")
     while not _unfinished(edges).isEmpty():
-        edges = checkpointed(_to_smallest(checkpointed(_to_smallest(edges, False)), True))
+        edges = stored(_to_smallest(stored(_to_smallest(edges, False), "edges"), True), "edges")
     return edges

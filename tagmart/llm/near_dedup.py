@@ -5,13 +5,18 @@ each keeping its smallest hash, and an empty bin borrows from another bin chosen
 by a fixed random order of its own ("optimal densification"). Groups of bins form
 bands, and equal bands put documents in a bucket. A bucket of n documents yields
 n - 1 candidate edges, from one centre to the others, never all pairs; each edge
-is confirmed on the full shingle sets. Where a bucket still holds documents of
+is first judged by a sketch, a few bits of every bin, and what may be similar is
+confirmed on the full shingle sets. Where a bucket still holds documents of
 different groups, other centres are tried until no new link turns up.
+
+Intermediate tables are stored as Parquet, so the planner knows their true sizes
+and shuffles neither texts nor buckets to join them with a small one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import sqrt
 
 import numpy as np
 import pandas as pd
@@ -19,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_intdigest
 
-from tagmart.llm.common import checkpointed, id_and_text, portions, stored, table, tokens
+from tagmart.llm.common import id_and_text, portions, stored, table, tokens
 from tagmart.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -27,6 +32,8 @@ SIMILAR_PERCENT = 80
 BANDS = 32
 BAND_BINS = 5  # a pair at 80 % similarity misses all 32 bands three times in a million
 BINS = BANDS * BAND_BINS
+SKETCH_BITS = 4  # of each bin
+SKETCH_WORDS = -(-BINS // 64)  # 64-bit words that hold one bit of each bin
 CENTRES = 3
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BORROW = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
@@ -57,8 +64,8 @@ def shingle_sets(texts: pd.Series, words: int) -> list[np.ndarray]:
     return sets
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """A bucket key for each band of a sorted, non-empty set."""
+def bin_minima(shingles: np.ndarray) -> np.ndarray:
+    """The smallest hash of each bin of a sorted, non-empty set, empty bins filled from others."""
     bins = ((shingles >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64)
     first = np.flatnonzero(np.diff(bins, prepend=-1))
     smallest = np.zeros(BINS, np.uint64)
@@ -67,18 +74,47 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     empty = np.flatnonzero(~filled)
     lenders = BORROW[empty]
     smallest[empty] = smallest[lenders[np.arange(len(empty)), filled[lenders].argmax(axis=1)]]
+    return smallest
+
+
+def band_keys(minima: np.ndarray) -> np.ndarray:
+    """A bucket key for each band of bins."""
     keys = np.arange(BANDS, dtype=np.uint64)
-    for column in smallest.reshape(BANDS, BAND_BINS).T:
+    for column in minima.reshape(BANDS, BAND_BINS).T:
         keys = _mixed(keys + column)
     return keys.view(np.int64)
 
 
+def sketch(minima: np.ndarray) -> np.ndarray:
+    """The lowest bits of all bins: SKETCH_WORDS words with the first bit of each, then those with the second, ..."""
+    bits = np.zeros((SKETCH_BITS, SKETCH_WORDS * 64), np.uint8)
+    bits[:, :BINS] = minima >> np.arange(SKETCH_BITS, dtype=np.uint64)[:, None] & np.uint64(1)
+    return np.packbits(bits, axis=1).view(np.int64).ravel()
+
+
+def may_be_similar(left: Column, right: Column, percent: int) -> Column:
+    """Whether two sketches differ in no more bins than those of similar sets do.
+
+    The limit lies six standard deviations above the number of differing bins
+    expected at `percent` similarity.
+    """
+    differing = F.lit(0)
+    for word in range(SKETCH_WORDS):
+        either = F.lit(0).cast("long")
+        for i in range(word, SKETCH_BITS * SKETCH_WORDS, SKETCH_WORDS):
+            either = either.bitwiseOR(left[i].bitwiseXOR(right[i]))
+        differing += F.bit_count(either)
+    same = percent / 100
+    return differing <= BINS * (1 - same) + 6 * sqrt(BINS * same * (1 - same))
+
+
 def signatures(texts: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit identity of the shingle set, and its band keys."""
+    """doc_id, n_shingles, a 128-bit identity of the shingle set, its band keys and its sketch."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
             sets = shingle_sets(batch["text"], words)
+            minima = [bin_minima(s) if len(s) else None for s in sets]
             names = np.array([divmod(xxh3_128_intdigest(s.tobytes()), 1 << 64) for s in sets], np.uint64).view(np.int64)
             yield pd.DataFrame(
                 {
@@ -86,12 +122,13 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
                     "n_shingles": [len(s) for s in sets],
                     "set_high": names[:, 0],
                     "set_low": names[:, 1],
-                    "bands": [band_keys(s) if len(s) else None for s in sets],
+                    "bands": [None if m is None else band_keys(m) for m in minima],
+                    "sketch": [None if m is None else sketch(m) for m in minima],
                 }
             )
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    fields = f"doc_id {id_type}, n_shingles long, set_high long, set_low long, bands array<long>"
+    fields = f"doc_id {id_type}, n_shingles long, set_high long, set_low long, bands array<long>, sketch array<long>"
     return texts.mapInPandas(sign, fields)
 
 
@@ -110,10 +147,13 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
                 found.append(100 * common >= percent * (len(sets[a]) + len(sets[b]) - common))
         return pd.Series(found, dtype=bool)
 
-    node = texts.select(F.col("doc_id").alias("node"), F.col("text").alias("node_text"))
-    root = texts.select(F.col("doc_id").alias("root"), F.col("text").alias("root_text"))
-    both = pairs.join(node, "node").join(root, "root")
-    return both.filter(similar("node_text", "root_text")).select("node", "root")
+    ends = pairs.select("node", "root", F.explode(F.array("node", "root")).alias("doc_id"))
+    both = ends.join(texts, "doc_id").groupBy("node", "root")
+    # one text on each side, unless rows repeat a doc_id with other texts
+    both = both.agg(*[F.collect_set(F.when(F.col("doc_id") == F.col(end), F.col("text"))).alias(f"{end}s") for end in ("node", "root")])
+    both = both.select("node", "root", "roots", F.explode("nodes").alias("left"))
+    both = both.select("node", "root", "left", F.explode("roots").alias("right"))
+    return both.filter(similar("left", "right")).select("node", "root")
 
 
 def _first(turn: int, k: int) -> Column:
@@ -122,17 +162,20 @@ def _first(turn: int, k: int) -> Column:
     return F.min(centre) if turn == 0 else F.min_by(centre, F.xxhash64(F.lit(turn * CENTRES + k), "bucket", "node"))
 
 
-def _links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(members: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """node and root of every member of a bucket that is similar to members of another class, directly or not.
 
-    members holds bucket, node and size of the set for each class of equal sets. Sets of too
-    different sizes can't be similar and are not compared.
+    members holds bucket, node and size of the set for each class of equal sets, and
+    sketches holds node and sketch. Sets of too different sizes can't be similar and
+    are not compared.
     """
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    members = stored(members.join(checkpointed(shared), "bucket"), "bucket-members")
-    compared = members.select(F.col("node").alias("doc_id")).distinct()
+    members = stored(members.join(stored(shared, "shared-buckets"), "bucket"), "bucket-members")
+    compared = stored(members.select(F.col("node").alias("doc_id")).distinct(), "compared")
     texts = stored(texts.join(compared, "doc_id", "left_semi"), "compared-texts")
-    links = tried = None
+    node_sketches = sketches.withColumnRenamed("sketch", "node_sketch")
+    root_sketches = sketches.select(F.col("node").alias("root"), F.col("sketch").alias("root_sketch"))
+    links = None
     turn = 0
     while True:
         if links is None:
@@ -148,16 +191,20 @@ def _links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
         )
         mixed = centres.filter("low < high").select("bucket", F.array(*centres.columns[1:-2]).alias("centres"))
         pairs = (
-            placed.join(checkpointed(mixed), "bucket")
+            placed.join(stored(mixed, "centres"), "bucket")
             .select("node", "group", "size", F.explode(F.array_distinct("centres")).alias("centre"))
             .filter("group <> centre.group")
             .filter(100 * F.least("size", "centre.size") >= percent * F.greatest("size", "centre.size"))
             .select(F.greatest("node", "centre.node").alias("node"), F.least("node", "centre.node").alias("root"))
             .distinct()
         )
-        pairs = checkpointed(pairs if tried is None else pairs.join(tried, ["node", "root"], "left_anti"))
-        tried = pairs if tried is None else tried.unionAll(pairs)
-        found = checkpointed(confirmed(pairs, texts, words, percent))
+        likely = (
+            pairs.join(node_sketches, "node")
+            .join(root_sketches, "root")
+            .filter(may_be_similar(F.col("node_sketch"), F.col("root_sketch"), percent))
+            .select("node", "root")
+        )
+        found = stored(confirmed(stored(likely, "pairs"), texts, words, percent), "links")
         if found.isEmpty():
             return found if links is None else links
         links = components(found if links is None else links.unionAll(found))
@@ -177,13 +224,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     signed = stored(signatures(texts, words), "signatures")
     same = ["set_high", "set_low"]
     usable = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = checkpointed(usable.groupBy(*same).agg(F.min("doc_id").alias("node")))
-    members = usable.join(classes.withColumnRenamed("node", "doc_id"), [*same, "doc_id"], "left_semi")
-    members = members.select(
-        F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")
-    )
-    links = _links(members, texts, words, percent)
-    roots = checkpointed(classes.join(links, "node", "left").select(*same, F.coalesce("root", "node").alias("root")))
+    classes = stored(usable.groupBy(*same).agg(F.min("doc_id").alias("node")), "equal-sets")
+    firsts = usable.join(classes.withColumnRenamed("node", "doc_id"), [*same, "doc_id"], "left_semi")
+    firsts = firsts.withColumnRenamed("doc_id", "node")
+    members = firsts.select(F.explode("bands").alias("bucket"), "node", F.col("n_shingles").alias("size"))
+    sketches = stored(firsts.select("node", "sketch"), "sketches")
+    links = _links(members, sketches, texts, words, percent)
+    roots = stored(classes.join(links, "node", "left").select(*same, F.coalesce("root", "node").alias("root")), "roots")
     component = F.when(F.col("n_shingles") > 0, F.least("root", "doc_id")).otherwise(F.col("doc_id"))
     return signed.join(roots, same, "left").select(
         "doc_id",
