@@ -95,8 +95,9 @@ def sketch(minima: np.ndarray) -> np.ndarray:
 def may_be_similar(left: Column, right: Column, percent: int) -> Column:
     """Whether two sketches differ in no more bins than those of similar sets do.
 
-    The limit lies six standard deviations above the number of differing bins
-    expected at `percent` similarity.
+    The limit lies six binomial standard deviations above the number of differing
+    bins expected at `percent` similarity. Sets of a few shingles spread somewhat
+    wider, so a similar pair can be refused, though very rarely.
     """
     differing = F.lit(0)
     for word in range(SKETCH_WORDS):
@@ -150,7 +151,10 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     ends = pairs.select("node", "root", F.explode(F.array("node", "root")).alias("doc_id"))
     both = ends.join(texts, "doc_id").groupBy("node", "root")
     # one text on each side, unless rows repeat a doc_id with other texts
-    both = both.agg(*[F.collect_set(F.when(F.col("doc_id") == F.col(end), F.col("text"))).alias(f"{end}s") for end in ("node", "root")])
+    both = both.agg(
+        F.collect_set(F.when(F.col("doc_id") == F.col("node"), F.col("text"))).alias("nodes"),
+        F.collect_set(F.when(F.col("doc_id") == F.col("root"), F.col("text"))).alias("roots"),
+    )
     both = both.select("node", "root", "roots", F.explode("nodes").alias("left"))
     both = both.select("node", "root", "left", F.explode("roots").alias("right"))
     return both.filter(similar("left", "right")).select("node", "root")
