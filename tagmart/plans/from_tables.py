@@ -295,7 +295,7 @@ def new_hashtags(spark: SparkSession, root: str) -> DataFrame:
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """New stable ids for staged names the dimension lacks."""
     dim = tables.hashtag_dim(spark, root)
-    names = dimensions.new_names(tables.staging(spark, root).select("hashtag_name"), dim).distinct()
+    names = dimensions.new_names(tables.staging(spark, root).select("hashtag_name").distinct(), dim)
     return merge.assign_ids(names, ["hashtag_name"], "hashtag_id", merge.max_id(dim, "hashtag_id"))
 
 

@@ -209,7 +209,8 @@ def load_dim_hashtag(wh, catalog: DataFrame, run_ts=None, staged: DataFrame | No
 
     dim = wh.read(HASHTAGS)
     staged = staged if staged is not None else wh.read(STAGING)
-    names = new_names(staged.select("hashtag_name").where(F.col("hashtag_name").isNotNull()), dim).distinct()
+    staged_names = staged.select("hashtag_name").where(F.col("hashtag_name").isNotNull()).distinct()
+    names = new_names(staged_names, dim)
     with_ids = assign_ids(names, ["hashtag_name"], "hashtag_id", max_id(dim, "hashtag_id"))
     rows = categorize(with_ids, catalog).select(
         "hashtag_id", "hashtag_name", "category",
