@@ -1,13 +1,18 @@
 """Language model scores from a probabilistic suffix tree over words.
 
-The tree's states are contexts of up to two words. A context is a candidate if it
-makes up a set share of all tokens, and stays if knowing it changes the next
-word's distribution by more than its parameters cost. Each state's distribution
-is smoothed with that of its suffix, down to single-word frequencies at the root.
-
-Counting grows with the corpus and runs on all of it; what is sent to the tasks
-does not: a share of all tokens can be reached by only so many words or contexts.
-Rare words' counts are looked up by a join instead.
+The tree's states are contexts of one or two words. Next words that occur at least
+twice after a context are counted, and the context stays if knowing it changes the
+next word's distribution by more than its parameters cost. Each state's
+distribution is smoothed with that of its suffix, down to single-word frequencies
+at the root.
+
+The tree grows with the corpus, so it is built by joins and kept as a table. A
+token's log probability is a sum of one number for each run of one, two and three
+words that ends at it: a run's number holds what the tree says of its last word,
+and what it leaves to shorter contexts where the run is a context itself. A text's
+score is therefore the sum over its runs, found by one join. Tasks get two things
+of bounded size, which only save work: the numbers of the most frequent runs, and
+a bitmap that tells for most other runs that the table does not hold them.
 """
 
 from __future__ import annotations
@@ -17,147 +22,157 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmart.llm.common import END, id_and_text, portions, table, tokens
-from tagmart.session import new_work_dir
+from tagmart.llm.common import END, id_and_text, portions, stored, table, tokens
 
-FREQUENT = 1e-6  # share of all tokens from which a word's count is sent to the tasks: at most a million words
-CONTEXT = 1e-4  # share from which a word can be part of a context: at most ten thousand
-CONTINUATION = 1e-6  # share from which a context's next word gets a probability of its own
+REPEATED = 2  # times a word must follow a context to get a probability of its own there
 SMOOTHING = 10.0  # weight of the shorter context, in tokens
-CODE_BITS = 14
+FREQUENT = 1e-6  # share of all tokens from which a run's number is sent to the tasks: at most a million of each length
+BITMAP_BITS = 28
+SLICE_BITS = 15  # of the bitmaps that Spark aggregates
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def run_key(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Key of a run of words from those of the run without its last word and without its first."""
+    mixed = (context ^ context >> np.uint64(32)) * MIX + shorter
+    mixed = (mixed ^ mixed >> np.uint64(29)) * MIX
+    return mixed ^ mixed >> np.uint64(32)
+
+
+def runs(hashes: np.ndarray, ends: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of two and of three words as (position of the last word, context, shorter).
+
+    A text's first token follows an end alone, so no run of three ends there.
+    """
+    before = np.concatenate([[END], hashes])[:-1].astype(np.uint64)
+    pairs = run_key(before, hashes)
+    inside = np.ones(len(hashes), bool)
+    inside[np.concatenate([[0], ends[:-1]])[: len(ends)]] = False
+    third = np.flatnonzero(inside)
+    return [(np.arange(len(hashes)), before, hashes), (third, pairs[third - 1], pairs[third])]
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """Frequent words by hash, with counts and context codes (0: not in contexts), and the corpus totals."""
+class Bitmap:
+    """Which keys a table may hold: a bit for the lowest bits of each."""
 
-    words: np.ndarray
-    counts: np.ndarray
-    codes: np.ndarray
-    total: int
-    distinct: int
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Position of each hash among the frequent words, or -1."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
-
-    def root(self, counts: np.ndarray) -> np.ndarray:
-        """Single-word probability for a count, with room for one unseen word."""
-        return (counts + 0.1) / (self.total + 0.1 * (self.distinct + 1))
-
-    def contexts(self, at: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token its own code and keys of the one and two words before; 0 where a word is not in contexts."""
-        code = np.where(at >= 0, self.codes[at], 0) if len(self.words) else np.zeros(len(at), np.int64)
-        before = np.concatenate([self.codes[self.find(np.array([END]))] if len(self.words) else [0], code])[:-1]
-        second = np.concatenate([[0], before])[:-1]
-        second[np.concatenate([[0], ends[:-1]])[: len(ends)]] = 0  # a text's first token follows an end alone
-        return code, before, np.where((before > 0) & (second > 0), second << CODE_BITS | before, 0)
-
-
-def _training_counts(train: DataFrame) -> DataFrame:
+    data: np.ndarray
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> Bitmap:
+        at = F.col("run").bitwiseAND(F.lit((1 << BITMAP_BITS) - 1))
+        slices = keys.select(F.shiftright(at, SLICE_BITS).alias("slice"), at.bitwiseAND(F.lit((1 << SLICE_BITS) - 1)).alias("bit"))
+        data = np.zeros((1 << BITMAP_BITS - SLICE_BITS, 1 << SLICE_BITS - 3), np.uint8)
+        for row in slices.groupBy("slice").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
+            data[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
+        return cls(data.ravel())
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        at = keys & np.uint64((1 << BITMAP_BITS) - 1)
+        return (self.data[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _word_counts(train: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
             words, counts = np.unique(tokens(batch["text"])[0], return_counts=True)
-            yield pd.DataFrame({"word": words.view(np.int64), "count": counts})
-
-    parts = train.select("text").mapInPandas(count, "word long, count long")
-    return parts.groupBy("word").agg(F.sum("count").alias("count"))
+            yield pd.DataFrame({"run": words.view(np.int64), "count": counts})
 
+    parts = train.select("text").mapInPandas(count, "run long, count long")
+    return parts.groupBy("run").agg(F.sum("count").alias("count"))
 
-def _vocabulary(counts: DataFrame) -> Vocabulary:
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = counts.filter(F.col("count") >= max(1, FREQUENT * total)).toPandas()  # at most 1 / FREQUENT rows
-    words = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    number = frequent["count"].to_numpy(np.int64)[order]
-    used = number >= max(1, CONTEXT * total)
-    return Vocabulary(words[order], number, np.where(used, np.cumsum(used), 0), total, distinct)
 
+def _repeated_runs(train: DataFrame, length: int, shorter_runs: DataFrame) -> DataFrame:
+    """run, context, shorter and count of the runs of two or three words that occur at least REPEATED times.
 
-def _context_counts(train: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """How often each next word, or 0 for any other, follows each context: context, next, count."""
+    Both shorter runs inside such a run occur as often; others are not counted.
+    """
+    repeated = Bitmap.of(shorter_runs.filter(F.col("count") >= REPEATED))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
-            hashes, ends = tokens(batch["text"])
-            code, one, two = vocabulary.contexts(vocabulary.find(hashes), ends)
-            keys = np.concatenate([(c << CODE_BITS | code)[c > 0] for c in (one, two)])
-            found, counts = np.unique(keys, return_counts=True)
-            after = found & ((1 << CODE_BITS) - 1)
-            yield pd.DataFrame({"context": found >> CODE_BITS, "next": after, "count": counts})
+            _, context, shorter = runs(*tokens(batch["text"]))[length - 2]
+            possible = repeated.may_hold(context) & repeated.may_hold(shorter)
+            context, shorter = context[possible], shorter[possible]
+            _, first, counts = np.unique(run_key(context, shorter), return_index=True, return_counts=True)
+            yield pd.DataFrame({"context": context[first].view(np.int64), "shorter": shorter[first].view(np.int64), "count": counts})
 
-    parts = train.select("text").mapInPandas(count, "context long, next long, count long")
-    return parts.groupBy("context", "next").agg(F.sum("count").alias("count"))
+    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            context, shorter = (batch[c].to_numpy(np.int64).view(np.uint64) for c in ("context", "shorter"))
+            yield batch.assign(run=run_key(context, shorter).view(np.int64))
 
+    parts = train.select("text").mapInPandas(count, "context long, shorter long, count long")
+    counts = parts.groupBy("context", "shorter").agg(F.sum("count").alias("count")).filter(F.col("count") >= REPEATED)
+    return counts.mapInPandas(name, "context long, shorter long, count long, run long")
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """States by context key with the weight of their suffix, and own probabilities by (context, next)."""
-
-    states: np.ndarray
-    weights: np.ndarray
-    steps: np.ndarray
-    own: np.ndarray
-
-    def smooth(self, context: np.ndarray, code: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Probability in each context, given that in the next shorter one."""
-        if not len(self.states):
-            return shorter
-        state = np.minimum(np.searchsorted(self.states, context), len(self.states) - 1)
-        is_state = self.states[state] == context
-        key = context << CODE_BITS | code
-        step = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
-        own = np.where(is_state & (code > 0) & (self.steps[step] == key), self.own[step], 0.0)
-        return np.where(is_state, own + self.weights[state] * shorter, shorter)
-
-
-def _tree(follow: DataFrame, vocabulary: Vocabulary) -> SuffixTree:
-    """Keep the contexts whose next words diverge from those of their suffix."""
-    total = max(1, vocabulary.total)
-    sizes = follow.groupBy("context").agg(F.sum("count").alias("size")).filter(F.col("size") >= CONTEXT * total)
-    steps = follow.filter((F.col("next") > 0) & (F.col("count") >= max(2, CONTINUATION * total)))
-    rows = steps.join(sizes, "context").toPandas().sort_values(["context", "next"])  # at most 2 / CONTINUATION rows
-    code_counts = np.concatenate([[0], vocabulary.counts[vocabulary.codes > 0]])
-    root = vocabulary.root(code_counts)
-    kept: dict[int, tuple[float, dict[int, float]]] = {}
-
-    def probability(context: int, code: int) -> float:
-        if context == 0:
-            return float(root[code])
-        shorter = probability(context & ((1 << CODE_BITS) - 1) if context >> CODE_BITS else 0, code)
-        weight, own = kept.get(context, (1.0, {}))
-        return own.get(code, 0.0) + weight * shorter
-
-    for context, group in rows.groupby("context", sort=True):  # shorter contexts have smaller keys
-        context, size = int(context), float(group["size"].iloc[0])
-        codes, counts = group["next"].tolist(), group["count"].to_numpy(float)
-        suffix = context & ((1 << CODE_BITS) - 1) if context >> CODE_BITS else 0
-        before = np.array([probability(suffix, code) for code in codes])
-        rest, rest_before = max(size - counts.sum(), 0.5), max(1 - before.sum(), 1e-9)
-        gain = (counts * np.log(counts / size / before)).sum() + rest * np.log(rest / size / rest_before)
-        if gain > 0.5 * np.log(total) * len(codes):
-            own = dict(zip(codes, counts / (size + SMOOTHING)))
-            kept[context] = ((size - counts.sum() + SMOOTHING) / (size + SMOOTHING), own)
-    pairs = sorted((c << CODE_BITS | code, p) for c, (_, own) in kept.items() for code, p in own.items())
-    states = sorted(kept)
-    return SuffixTree(
-        np.array(states, np.int64),
-        np.array([kept[c][0] for c in states]),
-        np.array([key for key, _ in pairs], np.int64),
-        np.array([p for _, p in pairs]),
+
+def _with_contexts(steps: DataFrame, lower: DataFrame, total: int) -> DataFrame:
+    """Judge the contexts of steps and give every run its last word's probability.
+
+    lower holds run, count and probability of the runs one word shorter. Contexts
+    whose next words diverge from those of their suffix get a weight, the share
+    left to the suffix; for the others it is null and the suffix decides alone.
+    """
+    sizes = lower.select(F.col("run").alias("context"), F.col("count").alias("size"))
+    suffixes = lower.select(F.col("run").alias("shorter"), F.col("probability").alias("before"))
+    steps = stored(steps.join(sizes, "context").join(suffixes, "shorter"), "next-words")
+    sums = steps.groupBy("context", "size").agg(
+        F.count("*").alias("n"),
+        F.sum("count").alias("counted"),
+        F.sum("before").alias("before"),
+        F.sum(F.col("count") * F.log(F.col("count") / F.col("size") / F.col("before"))).alias("gain"),
+    )
+    rest = F.greatest(F.col("size") - F.col("counted"), F.lit(0.5))
+    rest_gain = rest * F.log(rest / F.col("size") / F.greatest(1 - F.col("before"), F.lit(1e-9)))
+    states = sums.filter(F.col("gain") + rest_gain > 0.5 * float(np.log(max(1, total))) * F.col("n")).select(
+        "context", ((F.col("size") - F.col("counted") + SMOOTHING) / (F.col("size") + SMOOTHING)).alias("weight")
     )
+    own = F.col("count") / (F.col("size") + SMOOTHING) + F.col("weight") * F.col("before")
+    return steps.join(states, "context", "left").withColumn("probability", F.coalesce(own, "before"))
 
 
-def _score_parts(docs: DataFrame, vocabulary: Vocabulary, tree: SuffixTree) -> DataFrame:
-    """Per document one row with what the tasks can score, then one for each of its rare words.
+def _changes(level: DataFrame) -> DataFrame:
+    """run, count and change: what its runs, and its contexts, add to log10 of the suffix's probability."""
+    states = level.filter("weight IS NOT NULL")
+    own = F.log10(F.col("probability") / F.col("weight") / F.col("before"))
+    contexts = states.groupBy("context").agg(F.max("size").alias("count"), F.max(F.log10("weight")).alias("change"))
+    return states.select("run", "count", own.alias("change")).unionAll(contexts)
+
+
+@dataclass(frozen=True)
+class FrequentRuns:
+    """Counts and changes of the most frequent runs by key, and a bitmap of all others."""
 
-    The first row's word is a number of the document's own, so that these rows
+    keys: np.ndarray
+    counts: np.ndarray
+    changes: np.ndarray
+    others: Bitmap
+
+    @classmethod
+    def of(cls, tree: DataFrame, total: int) -> FrequentRuns:
+        frequent = F.col("count") >= max(1, FREQUENT * total)
+        rows = tree.filter(frequent).toPandas().sort_values("run")  # at most 3 / FREQUENT rows
+        numbers = rows["count"].to_numpy(np.int64), rows["change"].to_numpy(float)
+        return cls(rows["run"].to_numpy(np.int64), *numbers, Bitmap.of(tree.filter(~frequent)))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count and change of each key, 0 if not frequent, and whether the table must be asked."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys)), self.others.may_hold(keys)
+        signed = keys.view(np.int64)
+        at = np.minimum(np.searchsorted(self.keys, signed), len(self.keys) - 1)
+        found = self.keys[at] == signed
+        return np.where(found, self.counts[at], 0), np.where(found, self.changes[at], 0.0), ~found & self.others.may_hold(keys)
+
+
+def _score_parts(docs: DataFrame, frequent: FrequentRuns, norm: float) -> DataFrame:
+    """Per document one row with what the tasks can score, then one for each run to be looked up.
+
+    The first row's run is a number of the document's own, so that these rows
     spread over the join like the others; it stands for no token.
     """
 
@@ -165,66 +180,87 @@ def _score_parts(docs: DataFrame, vocabulary: Vocabulary, tree: SuffixTree) -> D
         for batch in portions(batches):
             hashes, ends = tokens(batch["text"])
             starts = np.concatenate([[0], ends[:-1]])[: len(ends)]
-            at = vocabulary.find(hashes)
-            known = at >= 0
-            root = np.where(known, vocabulary.root(vocabulary.counts[at]) if len(vocabulary.counts) else 1.0, 1.0)
-            code, one, two = vocabulary.contexts(at, ends)
-            smoothed = tree.smooth(two, code, tree.smooth(one, code, root))  # of a rare word: the factor to its root
             doc = np.repeat(np.arange(len(batch)), ends - starts)
-            rare, times = np.unique(np.stack([doc[~known], hashes[~known].view(np.int64)]), axis=1, return_counts=True)
+            counts, change, ask = frequent.find(hashes)
+            base = np.log10((counts + 0.1) / norm)  # of a word to be looked up: as if unseen
+            asked = [(doc[ask], hashes[ask], np.ones(ask.sum(), np.int64))]
+            for at, context, shorter in runs(hashes, ends):
+                keys = run_key(context, shorter)
+                _, more, ask = frequent.find(keys)
+                change[at] += more
+                asked.append((doc[at[ask]], keys[ask], np.zeros(ask.sum(), np.int64)))
             sums = {
                 "tokens": ends - starts,
-                "known": np.add.reduceat(known.astype(np.int64), starts),
-                "base": np.add.reduceat(np.log10(root), starts),
-                "score": np.add.reduceat(np.log10(smoothed), starts),
+                "known": np.add.reduceat((counts > 0).astype(np.int64), starts),
+                "base": np.add.reduceat(base, starts),
+                "change": np.add.reduceat(change, starts),
             }
             own = batch["text_hash"].to_numpy(np.int64) ^ 0x5DEECE66D
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "word": own, "times": 0, **sums})
-            of = batch.iloc[rare[0]].reset_index(drop=True)
-            none = {"tokens": 0, "known": 0, "base": 0.0, "score": 0.0}
-            yield pd.DataFrame({"doc_id": of["doc_id"], "text_hash": of["text_hash"], "word": rare[1], "times": times, **none})
+            first = {"run": own, "times": 0, "words": 0}
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], **first, **sums})
+            look = pd.DataFrame(dict(zip(("doc", "run", "words"), map(np.concatenate, zip(*asked)))))
+            look = look.groupby(["doc", "run"], sort=False)["words"].agg(["size", "sum"]).reset_index()
+            of = batch.iloc[look["doc"]].reset_index(drop=True)
+            rest = {"run": look["run"].to_numpy(np.uint64).view(np.int64), "times": look["size"], "words": look["sum"]}
+            none = {"tokens": 0, "known": 0, "base": 0.0, "change": 0.0}
+            yield pd.DataFrame({"doc_id": of["doc_id"], "text_hash": of["text_hash"], **rest, **none})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    fields = "text_hash long, word long, times long, tokens long, known long, base double, score double"
+    fields = "text_hash long, run long, times long, words long, tokens long, known long, base double, change double"
     return docs.select("doc_id", "text_hash", "text").mapInPandas(score, f"doc_id {id_type}, {fields}")
 
 
+def suffix_tree(train: DataFrame) -> tuple[DataFrame, int, float]:
+    """The tree as a table of run, count and change, the number of tokens, and the divisor of single-word counts.
+
+    It holds every word, and the longer runs whose context is a state or that are states themselves.
+    """
+    words = stored(_word_counts(train), "word-counts")
+    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    norm = total + 0.1 * (distinct + 1)
+    lower = words.withColumn("probability", (F.col("count") + 0.1) / norm)
+    changes = words.withColumn("change", F.lit(0.0))
+    for length in (2, 3):
+        lower = stored(_with_contexts(_repeated_runs(train, length, lower), lower, total), "contexts")
+        changes = changes.unionAll(_changes(lower))
+    tree = changes.groupBy("run").agg(F.max("count").alias("count"), F.sum("change").alias("change"))
+    return stored(tree, "suffix-tree"), total, norm
+
+
 def score_documents(docs: DataFrame, train: DataFrame) -> DataFrame:
     """Score every document of docs with a tree learned from train.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score (log10 from single
     words) and score (from the tree). A missing or empty text is one end token.
     Rows that repeat a doc_id and its text give one row; missing ids count as one
-    id. Without training texts every token is unseen. Words are told apart by
-    64-bit hashes. Other columns are ignored.
+    id. Without training texts every token is unseen. Words and runs are told apart
+    by 64-bit hashes. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    train = id_and_text(train)
-    path = new_work_dir(spark, "word-counts")
-    _training_counts(train).write.parquet(path)
-    counts = spark.read.parquet(path)
-    vocabulary = _vocabulary(counts)
-    tree = _tree(_context_counts(train, vocabulary), vocabulary)
+    tree, total, norm = suffix_tree(id_and_text(train))
     texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
-    parts = _score_parts(texts, vocabulary, tree).join(counts, "word", "left")
+    parts = _score_parts(texts, FrequentRuns.of(tree, total), norm)
+    parts = parts.join(tree.withColumnRenamed("change", "found"), "run", "left")
     seen = F.coalesce(F.col("count"), F.lit(0))
-    norm = vocabulary.total + 0.1 * (vocabulary.distinct + 1)
-    rare = F.when(F.col("times") > 0, F.col("times") * F.log10((seen + 0.1) / norm)).otherwise(0.0)
-    copies = F.sum((F.col("times") == 0).cast("long"))
+    base = F.col("base") + F.col("words") * F.log10((seen + 0.1) / 0.1)
+    change = F.col("change") + F.col("times") * F.coalesce("found", F.lit(0.0))
     sums = parts.groupBy("doc_id", "text_hash").agg(
         F.sum("tokens").alias("tokens"),
-        F.sum(F.col("known") + F.when(seen > 0, F.col("times")).otherwise(0)).alias("known"),
-        F.sum(F.col("base") + rare).alias("base"),
-        F.sum(F.col("score") + rare).alias("score"),
-        copies.alias("copies"),
+        F.sum(F.col("known") + F.when(seen > 0, F.col("words")).otherwise(0)).alias("known"),
+        F.sum(base).alias("base"),
+        F.sum(base + change).alias("score"),
+        F.sum((F.col("times") == 0).cast("long")).alias("copies"),
     )
+
+    def of_one(name: str) -> Column:
+        return F.col(name) / F.col("copies")
+
     return sums.select(
         "doc_id",
-        (F.col("tokens") / F.col("copies")).cast("long").alias("n_tokens"),
-        (F.col("known") / F.col("copies")).cast("long").alias("n_known"),
-        F.lit(vocabulary.total).cast("long").alias("train_tokens"),
-        (F.col("base") / F.col("copies")).alias("base_score"),
-        (F.col("score") / F.col("copies")).alias("score"),
+        of_one("tokens").cast("long").alias("n_tokens"),
+        of_one("known").cast("long").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        of_one("base").alias("base_score"),
+        of_one("score").alias("score"),
     )
 
 
