@@ -6,8 +6,9 @@ by a fixed random order of its own ("optimal densification"). Groups of bins for
 bands, and equal bands put documents in a bucket. A bucket of n documents yields
 n - 1 candidate edges, from one centre to the others, never all pairs; each edge
 is first judged by a sketch, a few bits of every bin, and what may be similar is
-confirmed on the full shingle sets. Where a bucket still holds documents of
-different groups, other centres are tried until no new link turns up.
+confirmed on the full shingle sets. Where the others of a bucket are then still in
+different groups, all of them are compared across groups, block by block on their
+full shingle sets, so no similar pair that shares a bucket is left out.
 
 Intermediate tables are stored as Parquet, so the planner knows their true sizes
 and shuffles neither texts nor buckets to join them with a small one.
@@ -34,7 +35,9 @@ BAND_BINS = 5  # a pair at 80 % similarity misses all 32 bands three times in a
 BINS = BANDS * BAND_BINS
 SKETCH_BITS = 4  # of each bin
 SKETCH_WORDS = -(-BINS // 64)  # 64-bit words that hold one bit of each bin
-CENTRES = 3
+BLOCK_SHINGLES = 200_000  # of the texts on each side of a block of comparisons
+TEXT_COST = 100  # shingles that a text counts for besides its own, to bound a block's texts
+COLUMNS = 4096
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BORROW = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
 
@@ -160,10 +163,92 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return both.filter(similar("left", "right")).select("node", "root")
 
 
-def _first(turn: int, k: int) -> Column:
-    """A bucket's centre as {node, group, size}: its smallest node at first, later those that come first by a hash."""
-    centre = F.struct("node", "group", "size")
-    return F.min(centre) if turn == 0 else F.min_by(centre, F.xxhash64(F.lit(turn * CENTRES + k), "bucket", "node"))
+def block_links(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """node and root for the texts connected by similar pairs of a left and a right text of different groups.
+
+    Both sides hold node, group and shingles, the bytes of the sorted set.
+    """
+    both = pd.concat([left, right], ignore_index=True)
+    sets = [np.frombuffer(value, np.uint64) for value in both["shingles"]]
+    sizes = np.array([len(s) for s in sets], np.int64)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    distinct, column = np.unique(np.concatenate(sets), return_inverse=True)
+    on_left = row < len(left)
+    shared = np.zeros((2, len(distinct)), bool)
+    shared[0, column[on_left]] = shared[1, column[~on_left]] = True
+    place = np.cumsum(shared.all(axis=0)) - 1
+    used = shared.all(axis=0)[column]
+    row, column = row[used], place[column[used]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[row[part], column[part] - start] = 1
+        common += holds[: len(left)] @ holds[len(left) :].T
+    union = sizes[: len(left), None] + sizes[None, len(left) :] - common
+    groups = pd.factorize(both["group"])[0]
+    similar = (100 * common >= percent * union) & (groups[: len(left), None] != groups[None, len(left) :])
+    label, nodes = pd.factorize(both["node"], sort=True)
+    own = label.copy()
+    one, other = np.nonzero(similar)
+    other = other + len(left)
+    while (label[one] != label[other]).any():
+        least = np.minimum(label[one], label[other])
+        np.minimum.at(label, one, least)
+        np.minimum.at(label, other, least)
+    moved = label < own
+    return pd.DataFrame({"node": nodes[own[moved]], "root": nodes[label[moved]]})
+
+
+def _all_links(placed: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links among all members of a bucket that are in different groups.
+
+    placed holds bucket, node, group and size. Of two texts in different groups, one
+    is outside the bucket's largest group, so only those are compared with all. A
+    large bucket becomes many blocks, which are independent tasks.
+    """
+    cost = F.sum(F.col("size") + TEXT_COST)
+    groups = placed.groupBy("bucket", "group").agg(cost.alias("cost"))
+    buckets = groups.groupBy("bucket").agg(
+        F.max_by("group", F.struct("cost", "group")).alias("largest"),
+        F.ceil((F.sum("cost") - F.max("cost")) / BLOCK_SHINGLES).alias("n_left"),
+        F.ceil(F.sum("cost") / BLOCK_SHINGLES).alias("n_right"),
+    )
+    mixed = stored(buckets.filter("n_left > 0"), "mixed-buckets")
+    members = stored(placed.join(mixed, "bucket"), "mixed-members")
+
+    def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in portions(batches):
+            sets = shingle_sets(batch["text"], words)
+            yield pd.DataFrame({"node": batch["doc_id"], "shingles": [s.tobytes() for s in sets]})
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    compared = texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = stored(compared.mapInPandas(shingled, f"node {id_type}, shingles binary"), "shingle-sets")
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(count))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    left = members.filter("group <> largest").select(
+        "bucket", "node", "group", F.lit(True).alias("is_left"), block("n_left").alias("i"), every("n_right").alias("j")
+    )
+    right = members.select(
+        "bucket", "node", "group", F.lit(False).alias("is_left"), every("n_left").alias("i"), block("n_right").alias("j")
+    )
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = rows[rows["is_left"]], rows[~rows["is_left"]]
+        if left.empty or right.empty:
+            return pd.DataFrame({"node": rows["node"][:0], "root": rows["node"][:0]})
+        return block_links(left, right, percent)
+
+    blocks = left.unionAll(right).join(sets, "node").groupBy("bucket", "i", "j")
+    return blocks.applyInPandas(compare, f"node {id_type}, root {id_type}").distinct()
 
 
 def _links(members: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -171,48 +256,28 @@ def _links(members: DataFrame, sketches: DataFrame, texts: DataFrame, words: int
 
     members holds bucket, node and size of the set for each class of equal sets, and
     sketches holds node and sketch. Sets of too different sizes can't be similar and
-    are not compared.
+    are not compared with the centre.
     """
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    members = stored(members.join(stored(shared, "shared-buckets"), "bucket"), "bucket-members")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct("node", "size")).alias("centre"))
+    members = stored(members.join(stored(shared.filter("n > 1"), "shared-buckets"), "bucket"), "bucket-members")
     compared = stored(members.select(F.col("node").alias("doc_id")).distinct(), "compared")
     texts = stored(texts.join(compared, "doc_id", "left_semi"), "compared-texts")
-    node_sketches = sketches.withColumnRenamed("sketch", "node_sketch")
-    root_sketches = sketches.select(F.col("node").alias("root"), F.col("sketch").alias("root_sketch"))
-    links = None
-    turn = 0
-    while True:
-        if links is None:
-            placed = members.withColumn("group", F.col("node"))
-        else:
-            placed = members.join(links, "node", "left").select(
-                "bucket", "node", "size", F.coalesce("root", "node").alias("group")
-            )
-        centres = placed.groupBy("bucket").agg(
-            *[_first(turn, k).alias(f"centre_{k}") for k in range(CENTRES if turn else 1)],
-            F.min("group").alias("low"),
-            F.max("group").alias("high"),
-        )
-        mixed = centres.filter("low < high").select("bucket", F.array(*centres.columns[1:-2]).alias("centres"))
-        pairs = (
-            placed.join(stored(mixed, "centres"), "bucket")
-            .select("node", "group", "size", F.explode(F.array_distinct("centres")).alias("centre"))
-            .filter("group <> centre.group")
-            .filter(100 * F.least("size", "centre.size") >= percent * F.greatest("size", "centre.size"))
-            .select(F.greatest("node", "centre.node").alias("node"), F.least("node", "centre.node").alias("root"))
-            .distinct()
-        )
-        likely = (
-            pairs.join(node_sketches, "node")
-            .join(root_sketches, "root")
-            .filter(may_be_similar(F.col("node_sketch"), F.col("root_sketch"), percent))
-            .select("node", "root")
-        )
-        found = stored(confirmed(stored(likely, "pairs"), texts, words, percent), "links")
-        if found.isEmpty():
-            return found if links is None else links
-        links = components(found if links is None else links.unionAll(found))
-        turn += 1
+    pairs = (
+        members.filter("node > centre.node")
+        .filter(100 * F.least("size", "centre.size") >= percent * F.greatest("size", "centre.size"))
+        .select("node", F.col("centre.node").alias("root"))
+        .distinct()
+    )
+    likely = (
+        pairs.join(sketches.withColumnRenamed("sketch", "node_sketch"), "node")
+        .join(sketches.select(F.col("node").alias("root"), F.col("sketch").alias("root_sketch")), "root")
+        .filter(may_be_similar(F.col("node_sketch"), F.col("root_sketch"), percent))
+        .select("node", "root")
+    )
+    links = components(confirmed(stored(likely, "pairs"), texts, words, percent))
+    others = members.filter("node > centre.node").join(links, "node", "left")
+    placed = others.select("bucket", "node", "size", F.coalesce("root", "node").alias("group"))
+    return components(links.unionAll(_all_links(placed, texts, words, percent)))
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
