@@ -50,11 +50,17 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # Through the END line, or as far as lines or escaped lines of headers and base64 follow.
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+        r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+        r"|(?:(?:\s|\\[nr])*(?:(?:Proc-Type|DEK-Info): [^\n]*|[A-Za-z0-9+/=]{16,}|[A-Za-z0-9+/]*=+))*)",
+    ),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("url_login", r"(?<![a-z])[a-z]{2,12}://[^\s/:@]{1,64}:[^\s/:@]{3,64}@"),
+    Rule("url_login", r"(?<![a-z])[a-z]{2,12}://[^\s/:@]+:[^\s/:@]{3,}@"),
 )
 
 #: A query is a set of alternatives, each a set of trigrams that must all occur; None matches every text.
