@@ -33,10 +33,12 @@ HIDDEN = 16
 EPOCHS = 12
 PORTION_CHARS = 2_000_000
 
-HIDDEN_ELEMENTS = "script|style|noscript|template|iframe|svg|math|textarea|select|object|canvas"
+RAW_ELEMENTS = "script|style|noscript|iframe|textarea"  # without an end tag they run to the page's end, as in browsers
+HIDDEN_ELEMENTS = "template|svg|math|select|object|canvas"  # without an end tag of their own only the tag is dropped
 TAG = re.compile(
     rf"""<!--.*?(?:-->|\Z)"""
-    rf"""|<({HIDDEN_ELEMENTS})\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    rf"""|<({RAW_ELEMENTS})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"""
+    rf"""|<(?!(?:svg|math)\b[^>]*/>)({HIDDEN_ELEMENTS})(?=[\s/>])[^>]*>(?:(?!<\2[\s/>]).)*?</\2\s*>"""
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>"""
     r"""|</?[a-z!?][^>]*>""",
     re.DOTALL | re.IGNORECASE,
@@ -86,23 +88,23 @@ def page_blocks(html: str) -> list[Block]:
             parts.append(html[at : match.start()])
             linked += (match.start() - at) * any(tag == "a" for tag, _ in stack[-3:])
         at = match.end()
-        tag = (match[3] or "").lower()
+        tag = (match[4] or "").lower()
         if not tag:
             continue
         if tag == "br":
             parts.append(" ")
         if tag not in INLINE:
             close()
-        if match[2]:
+        if match[3]:
             for i in range(len(stack) - 1, max(-1, len(stack) - 200), -1):
                 if stack[i][0] == tag:
                     del stack[i:]
                     break
-        elif tag not in VOID and not match[4].endswith("/"):
+        elif tag not in VOID and not match[5].endswith("/"):
             if tag in ("p", "li", "td", "tr", "dd", "dt", "option"):
                 while stack and (stack[-1][0] == tag or stack[-1][0] in INLINE):
                     stack.pop()
-            named = " ".join("".join(found) for found in NAMES.findall(match[4])).lower() if match[4] else ""
+            named = " ".join("".join(found) for found in NAMES.findall(match[5])).lower() if match[5] else ""
             stack.append((tag, tuple(re.findall(r"[a-z]+", named))))
     parts.append(html[at:])
     close()
