@@ -315,17 +315,27 @@ def main_text(html: Column, labeller: BlockLabeller) -> Column:
     return text(F.coalesce(html, F.lit("")))
 
 
+def training_pages(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> list[str]:
+    """sample_pages distinct pages, the first by a hash of their html.
+
+    If there are fewer, they take turns to fill the sample, each time to be relaid anew.
+    """
+    usable = pages.select("html", F.xxhash64("html").alias("hash")).filter(F.length("html").between(1, 100_000))
+    first = [row["hash"] for row in usable.select("hash").distinct().orderBy("hash").limit(sample_pages).collect()]
+    chosen = usable.filter(F.col("hash").isin(first)).groupBy("hash").agg(F.min("html").alias("html"))
+    found = [row["html"] for row in chosen.orderBy("hash").collect()]
+    return [found[i % len(found)] for i in range(sample_pages)] if found else []
+
+
 def extract_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
     """page_id, url, text and n_chars for every page.
 
-    The labeller learns from sample_pages pages chosen by a hash of their html,
+    The labeller learns from sample_pages distinct pages chosen by a hash of their html,
     whatever the table's size. A missing or empty page has an empty text. Rows
     are read one by one, so repeated rows and missing ids change nothing; other
     columns are ignored.
     """
-    usable = pages.select("html").filter(F.length("html").between(1, 100_000))
-    sample = [row["html"] for row in usable.orderBy(F.xxhash64("html"), "html").limit(sample_pages).collect()]
-    text = main_text(pages["html"], train_labeller(sample))
+    text = main_text(pages["html"], train_labeller(training_pages(pages, sample_pages)))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
