@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagmart.llm.common import id_and_text, table, tokenizer_file
+from tagmart.llm.common import id_and_text, portions, table, tokenizer_file
 
 CHUNK_BYTES = 512
 MIN_GAP = 16
 STORED_BYTES = 48_000_000
+PORTION_CHARS = 500_000  # encoded at a time
 
 #: Text on which Python's own patterns and lower case agree with the tokenizer's: Latin letters, ASCII digits and signs.
 SIMPLE = re.compile(r"[\t\n\r\x20-\x7e\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]*")
@@ -155,7 +156,8 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     @F.pandas_udf("struct<ids:array<int>,decoded:string>")
     def encoded(texts: pd.Series) -> pd.DataFrame:
         coder = encoder(vocabulary)
-        ids = [np.frombuffer(data, "<i4") for data in coder.encode(texts.tolist())]
+        parts = portions([texts.to_frame("text")], PORTION_CHARS)
+        ids = [np.frombuffer(data, "<i4") for part in parts for data in coder.encode(part["text"].tolist())]
         decoded = [coder.tokenizer.decode(row.tolist(), skip_special_tokens=False) for row in ids]
         return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": decoded})
 
