@@ -74,44 +74,37 @@ def upsert(
     columns the new rows lack. Keys only in old: unchanged. A key with a null part
     never matches, so such old rows stay as they are.
     `new` must be unique on `keys`.
+
+    Every new row is numbered before the join, so the old and new rows meet in one
+    join; numbers of rows that turn out to be known stay unused.
     """
     insert_defaults = insert_defaults or {}
     keys = list(keys)
-    marked_new = new.select(
+    numbered = assign_ids(new, keys, "_fresh_id", next_id_after)
+    fresh = numbered.select(
         *[F.col(k).alias(f"_nk_{k}") for k in keys],
         *[F.col(c).alias(f"_new_{c}") for c in new.columns if c not in keys],
-        F.lit(True).alias("_in_new"),
-    )
-    marked_old = old.select("*", F.lit(True).alias("_in_old"))
-    cond = [marked_old[k] == marked_new[f"_nk_{k}"] for k in keys]
-    joined = marked_old.join(marked_new, cond, "full_outer").select(
-        *[F.coalesce(marked_old[k], marked_new[f"_nk_{k}"]).alias(k) for k in keys],
-        *[marked_old[c] for c in old.columns if c not in keys],
-        *[marked_new[c] for c in marked_new.columns if not c.startswith("_nk_")],
-        marked_old["_in_old"],
+        "_fresh_id",
     )
-    matched_or_new = F.col("_in_new").isNotNull()
-    inserted = F.col("_in_new").isNotNull() & F.col("_in_old").isNull()
-
-    inserts = assign_ids(joined.where(inserted), keys, "_fresh_id", next_id_after)
-    rest = joined.where(~inserted).select("*", F.lit(None).cast("long").alias("_fresh_id"))
-    merged = rest.unionByName(inserts.select(*rest.columns))
-
-    out = []
-    for c in old.columns:
-        if c in keys:
-            out.append(F.col(c))
-        elif c == id_column:
-            out.append(F.when(F.col("_in_old").isNull(), F.col("_fresh_id")).otherwise(F.col(c)).alias(c))
-        elif c in update_columns:
-            out.append(F.when(matched_or_new, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
-        elif c in insert_defaults:
-            out.append(F.when(F.col("_in_old").isNull(), insert_defaults[c]).otherwise(F.col(c)).alias(c))
-        elif f"_new_{c}" in merged.columns:
-            out.append(F.when(F.col("_in_old").isNull(), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return merged.select(*out)
+    held = old.select("*", F.lit(True).alias("_in_old"))
+    joined = held.join(fresh, [held[k] == fresh[f"_nk_{k}"] for k in keys], "full_outer")
+    inserted, touched = F.col("_in_old").isNull(), F.col("_fresh_id").isNotNull()
+
+    def merged(column: str):
+        kept = held[column]
+        if column in keys:
+            return F.coalesce(kept, fresh[f"_nk_{column}"])
+        if column == id_column:
+            return F.when(inserted, F.col("_fresh_id")).otherwise(kept)
+        if column in update_columns:
+            return F.when(touched, F.col(f"_new_{column}")).otherwise(kept)
+        if column in insert_defaults:
+            return F.when(inserted, insert_defaults[column]).otherwise(kept)
+        if column in new.columns:
+            return F.when(inserted, F.col(f"_new_{column}")).otherwise(kept)
+        return kept
+
+    return joined.select(*[merged(c).alias(c) for c in old.columns])
 
 
 def insert_if_absent(

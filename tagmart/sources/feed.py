@@ -97,6 +97,12 @@ def quarantine(feed: DataFrame) -> DataFrame:
     )
 
 
+def write_quarantine(feed: DataFrame, path: str) -> DataFrame:
+    """Write the feed's quarantined records to a new folder and return them as written."""
+    quarantine(feed).write.parquet(path)
+    return feed.sparkSession.read.parquet(path)
+
+
 def day_frame(feed: DataFrame) -> DataFrame:
     """Records with a valid report_date, typed, whatever their hashtag.
 

@@ -25,11 +25,12 @@ import datetime as _dt
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagmart import schemas
+from tagmart.operators.merge import max_id
 
 STAGING = "stg_hashtag_raw"
 CALENDAR = "dim_date"
@@ -37,6 +38,9 @@ HASHTAGS = "dim_hashtag"
 FACTS = "fact_hashtag_daily"
 RANKING = "agg_hashtag_rank"
 
+# Surrogate id column of the tables that number their rows.
+IDS = {STAGING: "id", HASHTAGS: "hashtag_id", FACTS: "fact_id", RANKING: "rank_id"}
+
 # Table name -> (logical schema, partition column or None).
 TABLES = {
     STAGING: (schemas.STAGING, "report_date"),
@@ -116,6 +120,52 @@ class Warehouse:
     def count(self, name: str) -> int:
         return self.read(name).count()
 
+    # ------------------------------------------------------------------ ids
+
+    def _last_id_file(self, name: str):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_last_ids/{name}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def last_id(self, name: str) -> int:
+        """The highest id ever reserved for a table; only a table without a record of it is scanned."""
+        files, path = self._last_id_file(name)
+        if not files.exists(path):
+            return max_id(self.read(name), IDS[name])
+        stream = files.open(path)
+        try:
+            return stream.readLong()
+        finally:
+            stream.close()
+
+    def reserve_ids(self, name: str, count: int) -> int:
+        """Reserve `count` ids of a table and return the id before the first of them.
+
+        They count as used even if the job that asked for them fails, so that no id
+        is ever given twice.
+        """
+        start = self.last_id(name)
+        self._set_last_id(name, start + count)
+        return start
+
+    def _set_last_id(self, name: str, value: int) -> None:
+        files, path = self._last_id_file(name)
+        stream = files.create(path, True)
+        try:
+            stream.writeLong(value)
+        finally:
+            stream.close()
+
+    # --------------------------------------------------------- other results
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Keep a job's other result (rejected rows, a mapping) beside the tables, in place of its last one."""
+        rows.write.mode("overwrite").parquet(f"{self.root}/_results/{name}")
+        return self.saved(name)
+
+    def saved(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/_results/{name}")
+
     # --------------------------------------------------------------- writes
 
     def _stored(self, name: str, rows: DataFrame) -> DataFrame:
@@ -195,8 +245,17 @@ class Warehouse:
         facts: DataFrame | None = None,
         calendar: DataFrame | None = None,
     ) -> "Warehouse":
-        """Append existing tables into empty warehouse tables (a one-off migration)."""
+        """Append existing tables into empty warehouse tables (a one-off migration).
+
+        The highest id of each is noted while it is written.
+        """
         for name, rows in ((STAGING, staging), (HASHTAGS, hashtags), (FACTS, facts), (CALENDAR, calendar)):
-            if rows is not None:
+            if rows is None:
+                continue
+            if name not in IDS:
                 self.append(name, rows)
+                continue
+            written = Observation()
+            self.append(name, rows.observe(written, F.max(IDS[name]).alias("last_id")))
+            self._set_last_id(name, int(written.get["last_id"] or 0))
         return self
