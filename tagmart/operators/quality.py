@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tagmart import schemas
 from tagmart.functions.dates import as_date
+from tagmart.functions.metrics import round_ratio
 from tagmart.operators.dimensions import date_series, in_calendar
 
 # Record checks in gate order: name, predicate counted per day.
@@ -261,6 +262,41 @@ def violations_width(columns: Sequence[tuple[str, DataFrame, str, int]]) -> Data
     return reduce(DataFrame.unionByName, parts)
 
 
+def feed_rates(feed: DataFrame) -> DataFrame:
+    """Raw feed records with each of their rates: rate_kind, rate (before rounding) and too_wide.
+
+    'stated' is the source's rate, 'derived' that of the record's own counters (null
+    when views are missing or 0 or another counter is missing). A rate is too wide
+    when it is not a finite number or doesn't fit the rate column once rounded.
+    """
+    wide = "decimal(38,0)"
+    interactions = F.col("likes").cast(wide) + F.col("shares").cast(wide) + F.col("comments").cast(wide)
+    views = F.when(F.col("views") != 0, F.col("views"))
+    fits = round_ratio(interactions, views, 4).try_cast(schemas.RATE)
+    rates = [
+        ("stated", F.col("engagement_rate"), F.col("engagement_rate").try_cast(schemas.RATE)),
+        ("derived", interactions.cast("double") / views.cast("double"), fits),
+    ]
+    kinds = [
+        F.struct(F.lit(kind).alias("rate_kind"), rate.alias("rate"), (rate.isNotNull() & fitting.isNull()).alias("too_wide"))
+        for kind, rate, fitting in rates
+    ]
+    return feed.select("*", F.inline(F.array(*kinds)))
+
+
+def rate_width_summary(rates: DataFrame) -> DataFrame:
+    """Per rate_kind of feed_rates: records with a rate, those too wide, and the finite extremes. Always two rows."""
+    finite = F.when(~F.isnan("rate") & (F.abs("rate") != float("inf")), F.col("rate"))
+    found = rates.groupBy("rate_kind").agg(
+        F.count("rate").alias("records"),
+        F.count_if("too_wide").alias("too_wide"),
+        F.min(finite).alias("least_rate"),
+        F.max(finite).alias("greatest_rate"),
+    )
+    kinds = rates.sparkSession.range(1).select(F.explode(F.array(F.lit("stated"), F.lit("derived"))).alias("rate_kind"))
+    return kinds.join(found, "rate_kind", "left").fillna(0, ["records", "too_wide"])
+
+
 def null_profile(tables: Sequence[tuple[str, DataFrame]], max_null_percent: float = 0.0) -> DataFrame:
     """Null share of every column of every table, one aggregation pass per table.
 

@@ -18,7 +18,7 @@ from tagmart import schemas
 from tagmart.functions.dates import as_date
 from tagmart.functions.metrics import derived_engagement_rate, floor_metric, stable_key_hash
 from tagmart.functions.names import normalize_name
-from tagmart.operators import dedupe, dimensions, facts as fact_ops, merge, profiling, quality, sketches
+from tagmart.operators import dedupe, dimensions, facts as fact_ops, merge, polls, profiling, quality, sketches, trends
 from tagmart.operators.dimensions import as_python_date
 from tagmart.plans import jobs, reports
 from tagmart.session import new_work_dir
@@ -35,6 +35,8 @@ PERIOD = (_dt.date(2024, 2, 25), _dt.date(2024, 3, 9))
 GATE_RANGE = (_dt.date(2024, 2, 26), _dt.date(2024, 4, 30))
 GRID_RANGE = (_dt.date(2024, 1, 1), _dt.date(2024, 3, 10))
 RECONCILE_RANGE = (_dt.date(2024, 2, 10), _dt.date(2024, 3, 10))
+STATUS_RANGE = (_dt.date(2024, 1, 1), _dt.date(2024, 4, 30))
+FORECAST_FROM = _dt.date(2024, 3, 2)
 YEAR = 2024
 
 
@@ -49,14 +51,21 @@ def _latest(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ the feed
 
 
-def ingest_records(spark: SparkSession, root: str) -> DataFrame:
-    """Valid landed records typed as staging rows (see sources.feed.ingest)."""
+def ingest_records(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Valid landed records typed as staging rows (see sources.feed.ingest).
+
+    The others are written to quarantine_path, by default a new folder under the
+    session's checkpoint folder, so every record of the feed ends up in one of the two.
+    """
+    quarantine_bad_records(spark, root, quarantine_path)
     return _records(spark, root)
 
 
-def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
-    """Landed records that cannot be staged, with the first rule each breaks."""
-    return feed_ops.quarantine(tables.feed(spark, root))
+def quarantine_bad_records(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write landed records that cannot be staged, with the first rule each breaks."""
+    path = quarantine_path or new_work_dir(spark, "quarantine")
+    log.info("quarantined records go to %s", path)
+    return feed_ops.write_quarantine(tables.feed(spark, root), path)
 
 
 def dedupe_latest_records(spark: SparkSession, root: str) -> DataFrame:
@@ -111,6 +120,23 @@ def restatement_audit(spark: SparkSession, root: str) -> DataFrame:
     return profiling.restatement_audit(_records(spark, root))
 
 
+def poll_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Views gained from poll to poll of each hashtag day."""
+    return polls.poll_gains(_records(spark, root))
+
+
+def record_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every value a hashtag day has had and the batches it was current for, written as a table."""
+    path = new_work_dir(spark, "record-history")
+    polls.record_history(_records(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_status(spark: SparkSession, root: str, start=STATUS_RANGE[0], end=STATUS_RANGE[1]) -> DataFrame:
+    """How far the load of every report day got."""
+    return reports.load_status(spark, _records(spark, root), tables.staging(spark, root), tables.facts(spark, root), start, end)
+
+
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per report day of the latest records: hashtags, views, mean rate, null views."""
     return profiling.daily_summary(_latest(spark, root))
@@ -253,6 +279,19 @@ def violations_width(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def violations_rate_width(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
+    """Stated and derived rates that don't fit the rate column, counted.
+
+    The records with such a rate are written to report_path, by default a new
+    folder under the session's checkpoint folder.
+    """
+    path = report_path or new_work_dir(spark, "wide-rates")
+    rates = quality.feed_rates(tables.feed(spark, root))
+    rates.where("too_wide").drop("too_wide").write.parquet(path)
+    log.info("records whose rate is too wide go to %s", path)
+    return quality.rate_width_summary(rates)
+
+
 def _input_tables(spark: SparkSession, root: str):
     return [(name, tables.read_table(spark, root, name)) for name in schemas.INPUT_TABLES]
 
@@ -397,6 +436,21 @@ def hashtag_streaks(spark: SparkSession, root: str) -> DataFrame:
     return reports.hashtag_streaks(tables.facts(spark, root))
 
 
+def view_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a hashtag drew at least twice its usual views."""
+    return trends.view_spikes(tables.facts(spark, root), tables.hashtag_dim(spark, root))
+
+
+def forecast_views(spark: SparkSession, root: str, as_of=FORECAST_FROM) -> DataFrame:
+    """Each hashtag's expected daily views for the week after as_of."""
+    return trends.forecast_views(tables.facts(spark, root), tables.hashtag_dim(spark, root), as_of)
+
+
+def hashtag_retention(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Share of a week's new hashtags that still have facts in each later week."""
+    return trends.hashtag_retention(tables.facts(spark, root), tables.hashtag_dim(spark, root), as_of)
+
+
 def rank_movers(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return reports.rank_movers(tables.facts(spark, root), as_of)
 
@@ -408,27 +462,38 @@ def rank_movers(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 # itself is only read.
 
 
-def snapshot_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """A new warehouse holding the snapshot's staging, dimension and facts and the calendar."""
+SNAPSHOT_TABLES = (warehouse.STAGING, warehouse.HASHTAGS, warehouse.FACTS)
+
+
+def snapshot_warehouse(spark: SparkSession, root: str, names=SNAPSHOT_TABLES, days=None) -> Warehouse:
+    """A new warehouse with the calendar and the named tables of the snapshot.
+
+    With `days`, only those days' facts are copied; new fact ids still start above all of the snapshot's.
+    """
     wh = Warehouse(spark, new_work_dir(spark, "warehouse")).create()
+    facts = tables.facts(spark, root) if warehouse.FACTS in names else None
+    if facts is not None and days is not None:
+        wh.reserve_ids(warehouse.FACTS, merge.max_id(facts, "fact_id"))
+        wh.append(warehouse.FACTS, facts.where(F.col("date_id").isin(days)))
+        facts = None
     return wh.import_snapshot(
-        staging=tables.staging(spark, root),
-        hashtags=tables.hashtag_dim(spark, root),
-        facts=tables.facts(spark, root),
+        staging=tables.staging(spark, root) if warehouse.STAGING in names else None,
+        hashtags=tables.hashtag_dim(spark, root) if warehouse.HASHTAGS in names else None,
+        facts=facts,
         calendar=dimensions.calendar(spark),
     )
 
 
 def staging_clear_day(spark: SparkSession, root: str, ds=DS) -> DataFrame:
     """Staging after deleting report day ds."""
-    wh = snapshot_warehouse(spark, root)
+    wh = snapshot_warehouse(spark, root, (warehouse.STAGING,))
     jobs.clear_staging_day(wh, ds)
     return wh.read(warehouse.STAGING)
 
 
 def staging_append(spark: SparkSession, root: str, ds=DS, run_ts=RUN_TS) -> DataFrame:
     """Staging after appending day ds's ingested records with no key check."""
-    wh = snapshot_warehouse(spark, root)
+    wh = snapshot_warehouse(spark, root, (warehouse.STAGING,))
     day = feed_ops.ingest_days(tables.feed(spark, root), [as_python_date(ds)])
     jobs.append_staging(wh, day, run_ts)
     return wh.read(warehouse.STAGING)
@@ -436,14 +501,14 @@ def staging_append(spark: SparkSession, root: str, ds=DS, run_ts=RUN_TS) -> Data
 
 def staging_upsert(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     """Staging after merging all latest records on (hashtag_name, report_date)."""
-    wh = snapshot_warehouse(spark, root)
+    wh = snapshot_warehouse(spark, root, (warehouse.STAGING,))
     jobs.upsert_staging(wh, _latest(spark, root), run_ts)
     return wh.read(warehouse.STAGING)
 
 
 def insert_if_absent(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     """Staging after inserting the latest records of keys it did not hold."""
-    wh = snapshot_warehouse(spark, root)
+    wh = snapshot_warehouse(spark, root, (warehouse.STAGING,))
     jobs.insert_absent_staging(wh, _latest(spark, root), run_ts)
     return wh.read(warehouse.STAGING)
 
@@ -458,7 +523,7 @@ def fact_upsert(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
 
 def load_dim_hashtag(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     """The dimension after adding every staged name it lacked."""
-    wh = snapshot_warehouse(spark, root)
+    wh = snapshot_warehouse(spark, root, (warehouse.STAGING, warehouse.HASHTAGS))
     jobs.load_dim_hashtag(wh, tables.catalog(spark, root), run_ts)
     return wh.read(warehouse.HASHTAGS)
 
@@ -478,11 +543,11 @@ def warehouse_init(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
 
 def load_fact(spark: SparkSession, root: str, ds=DS, run_ts=RUN_TS) -> DataFrame:
     """Facts of day ds after loading it from staging (unchanged when the load fails)."""
-    wh = snapshot_warehouse(spark, root)
+    wh = snapshot_warehouse(spark, root, days=[as_python_date(ds)])
     try:
         result = jobs.load_facts(wh, [as_python_date(ds)], run_ts, fail_on_violation=True)
         for row in result["dropped"].collect():
-            log.info(
+            log.warning(
                 "fact load %s dropped %d rows of unknown hashtags and %d rows outside the calendar",
                 row["report_date"], row["unknown_hashtag_rows"], row["outside_calendar_rows"],
             )
@@ -493,7 +558,7 @@ def load_fact(spark: SparkSession, root: str, ds=DS, run_ts=RUN_TS) -> DataFrame
 
 def build_rank(spark: SparkSession, root: str, ds=DS) -> DataFrame:
     """The ranking of day ds after rebuilding it (empty when the rebuild fails)."""
-    wh = snapshot_warehouse(spark, root)
+    wh = snapshot_warehouse(spark, root, (warehouse.HASHTAGS, warehouse.FACTS), days=[as_python_date(ds)])
     try:
         jobs.rebuild_ranking(wh, [as_python_date(ds)], fail_on_violation=True)
     except jobs.ConstraintError as err:
@@ -507,7 +572,7 @@ def rank_replace_day(spark: SparkSession, root: str, ds=DS) -> DataFrame:
 
     Replacing a day rewrites only that day's partition; an empty result clears it.
     """
-    wh = snapshot_warehouse(spark, root)
+    wh = snapshot_warehouse(spark, root, (warehouse.HASHTAGS, warehouse.FACTS))
     days = jobs.distinct_days(wh.read(warehouse.FACTS), "date_id")
     jobs.rebuild_ranking(wh, days, fail_on_violation=False)
     try:
@@ -517,9 +582,24 @@ def rank_replace_day(spark: SparkSession, root: str, ds=DS) -> DataFrame:
     return wh.read(warehouse.RANKING).drop("rank_id")
 
 
+def enforce_fact_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact row with the constraint it was rejected for, null for those that now are the fact table."""
+    wh = snapshot_warehouse(spark, root, (warehouse.HASHTAGS,))
+    rejected = jobs.enforce_constraints(wh, tables.facts(spark, root))
+    return wh.read(warehouse.FACTS).withColumn("rejected_for", F.lit(None).cast("string")).unionByName(rejected)
+
+
+def merge_hashtag_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The valid facts after merging hashtags whose names differ only in spelling form."""
+    wh = snapshot_warehouse(spark, root, (warehouse.HASHTAGS,))
+    jobs.enforce_constraints(wh, tables.facts(spark, root))
+    jobs.merge_variants(wh)
+    return wh.read(warehouse.FACTS)
+
+
 def run_daily(spark: SparkSession, root: str, ds=DS, run_ts=RUN_TS) -> DataFrame:
     """Facts of day ds after the daily run, with name, category and rank."""
-    wh = snapshot_warehouse(spark, root)
+    wh = snapshot_warehouse(spark, root, days=[as_python_date(ds)])
     ranked = False
     try:
         records = feed_ops.ingest_days(tables.feed(spark, root), [as_python_date(ds)])
@@ -538,5 +618,5 @@ def backfill(spark: SparkSession, root: str, start=GATE_RANGE[0], end=GATE_RANGE
     records = feed_ops.ingest_days(tables.feed(spark, root), days)
     report = jobs.backfill(wh, records, tables.catalog(spark, root), start, end, run_ts)
     for row in report.where(F.col("status") == "failed").collect():
-        log.info("backfill %s failed at %s: %s", row["report_date"], row["stage"], row["check_name"])
+        log.warning("backfill %s failed at %s: %s", row["report_date"], row["stage"], row["check_name"])
     return wh.read(warehouse.FACTS)

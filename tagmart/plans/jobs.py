@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tagmart import schemas
 from tagmart.functions.dates import as_date, as_timestamp_ntz, run_timestamp
+from tagmart.functions.names import normalize_name
 from tagmart.operators import dedupe
 from tagmart.operators import facts as fact_ops
+from tagmart.operators.constraints import judge_facts
 from tagmart.operators.dimensions import (
     as_python_date,
     calendar,
@@ -24,7 +26,7 @@ from tagmart.operators.dimensions import (
     new_names,
     seed_rows,
 )
-from tagmart.operators.merge import assign_ids, insert_if_absent, max_id, upsert
+from tagmart.operators.merge import assign_ids, insert_if_absent, upsert
 from tagmart.operators.profiling import table_counts
 from tagmart.operators.quality import FACT_CHECKS, assert_gate, broken_constraints, failed_days, quality_report
 from tagmart.session import checkpoint_root
@@ -85,11 +87,13 @@ class DuplicateKeyError(ConstraintError):
     """New rows repeat a key; pick the latest per key first (see operators.dedupe)."""
 
 
-def assert_unique(frame: DataFrame, keys) -> None:
-    """Raise DuplicateKeyError when a key occurs twice (one small aggregation)."""
-    repeated = frame.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
-    if repeated:
-        raise DuplicateKeyError(f"key {tuple(repeated[0][k] for k in keys)} occurs {repeated[0]['count']} times")
+def input_summary(frame: DataFrame, keys, day: str) -> tuple[int, list]:
+    """Rows and distinct days of a job's input, in one small aggregation; raises DuplicateKeyError if a key occurs twice."""
+    counts = frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    found = counts.agg(F.sum("_n"), F.max(F.struct("_n", *keys)), F.collect_set(day)).first()
+    if found[0] and found[1]["_n"] > 1:
+        raise DuplicateKeyError(f"key {tuple(found[1][k] for k in keys)} occurs {found[1]['_n']} times")
+    return found[0] or 0, sorted(found[2])
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -103,10 +107,10 @@ def distinct_days(frame: DataFrame, column: str) -> list:
     return sorted(r[0] for r in frame.select(column).distinct().collect() if r[0] is not None)
 
 
-def staged_rows(records: DataFrame, next_id_after: int, run_ts) -> DataFrame:
+def staged_rows(wh, records: DataFrame, run_ts) -> DataFrame:
     """Latest records shaped as new staging rows with fresh ids, loaded at run_ts."""
-    rows = records.select("hashtag_name", "report_date", *schemas.UPDATE_COLUMNS, "extracted_at")
-    with_ids = assign_ids(rows, ["hashtag_name", "report_date"], "id", next_id_after)
+    rows = checkpointed(records.select("hashtag_name", "report_date", *schemas.UPDATE_COLUMNS, "extracted_at"))
+    with_ids = assign_ids(rows, ["hashtag_name", "report_date"], "id", wh.reserve_ids(STAGING, rows.count()))
     return with_ids.select(
         "id", "hashtag_name", "report_date", *schemas.UPDATE_COLUMNS, "extracted_at",
         as_timestamp_ntz(run_ts).alias("loaded_at"),
@@ -125,12 +129,12 @@ def append_staging(wh, records: DataFrame, run_ts=None) -> None:
     input adds nothing; a failed job writes nothing.
     """
     run_ts = run_timestamp(run_ts)
-    start = max_id(wh.read(STAGING), "id")
     cols = ["hashtag_name", "report_date", *schemas.UPDATE_COLUMNS, "extracted_at"]
-    copies = records.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = checkpointed(records.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
     # One row per copy, told apart by its copy number, so ids stay unique and
     # independent of partitioning.
     each = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
+    start = wh.reserve_ids(STAGING, copies.agg(F.sum("_copies")).first()[0] or 0)
     with_ids = assign_ids(each, [*cols, "_copy"], "id", start)
     wh.append(STAGING, with_ids.drop("_copy").withColumn("loaded_at", as_timestamp_ntz(run_ts)))
 
@@ -144,17 +148,14 @@ def upsert_staging(wh, latest: DataFrame, run_ts=None) -> list:
     """
     run_ts = run_timestamp(run_ts)
 
-    new = latest.select("hashtag_name", "report_date", *schemas.UPDATE_COLUMNS, "extracted_at")
-    assert_unique(new, ["hashtag_name", "report_date"])
-    days = distinct_days(new, "report_date")
+    new = checkpointed(latest.select("hashtag_name", "report_date", *schemas.UPDATE_COLUMNS, "extracted_at"))
+    rows, days = input_summary(new, ["hashtag_name", "report_date"], "report_date")
     if not days:
         return []
-    staging = wh.read(STAGING)
-    start = max_id(staging, "id")
-    old = staging.where(F.col("report_date").isin(days))
+    old = wh.read(STAGING).where(F.col("report_date").isin(days))
     merged = upsert(
         old, new, ["hashtag_name", "report_date"],
-        list(schemas.UPDATE_COLUMNS) + ["extracted_at"], "id", start,
+        list(schemas.UPDATE_COLUMNS) + ["extracted_at"], "id", wh.reserve_ids(STAGING, rows),
         insert_defaults={"loaded_at": as_timestamp_ntz(run_ts)},
     )
     wh.replace_days(STAGING, merged, days, present_days=days)
@@ -165,9 +166,9 @@ def insert_absent_staging(wh, latest: DataFrame, run_ts=None) -> None:
     """Append records whose (hashtag_name, report_date) staging does not hold yet."""
     run_ts = run_timestamp(run_ts)
     staging = wh.read(STAGING)
-    new = latest.select("hashtag_name", "report_date", *schemas.UPDATE_COLUMNS, "extracted_at")
+    new = checkpointed(latest.select("hashtag_name", "report_date", *schemas.UPDATE_COLUMNS, "extracted_at"))
     rows = insert_if_absent(
-        staging, new, ["hashtag_name", "report_date"], "id", max_id(staging, "id"),
+        staging, new, ["hashtag_name", "report_date"], "id", wh.reserve_ids(STAGING, new.count()),
         defaults={"loaded_at": as_timestamp_ntz(run_ts)},
     )
     wh.append(STAGING, rows)
@@ -210,8 +211,8 @@ def load_dim_hashtag(wh, catalog: DataFrame, run_ts=None, staged: DataFrame | No
     dim = wh.read(HASHTAGS)
     staged = staged if staged is not None else wh.read(STAGING)
     staged_names = staged.select("hashtag_name").where(F.col("hashtag_name").isNotNull()).distinct()
-    names = new_names(staged_names, dim)
-    with_ids = assign_ids(names, ["hashtag_name"], "hashtag_id", max_id(dim, "hashtag_id"))
+    names = checkpointed(new_names(staged_names, dim))
+    with_ids = assign_ids(names, ["hashtag_name"], "hashtag_id", wh.reserve_ids(HASHTAGS, names.count()))
     rows = categorize(with_ids, catalog).select(
         "hashtag_id", "hashtag_name", "category",
         as_timestamp_ntz(run_ts).alias("created_at"), F.lit(True).alias("is_active"),
@@ -242,21 +243,18 @@ def violating_days(new_facts: DataFrame) -> DataFrame:
     )
 
 
-def upsert_facts(wh, new_facts: DataFrame, run_ts=None, days=None) -> list:
+def upsert_facts(wh, new_facts: DataFrame, run_ts=None) -> list:
     """Merge fact rows on (date_id, hashtag_id): replace metrics (nulls included),
     keep fact_id and created_at; new keys get a new fact_id and created_at = run_ts.
-    Only the fact days the new rows touch (`days`, counted when not given) are
-    rewritten. Returns those days."""
+    Only the fact days the new rows touch are rewritten. Returns those days."""
     run_ts = run_timestamp(run_ts)
-    new = new_facts.select("date_id", "hashtag_id", *schemas.UPDATE_COLUMNS)
-    days = distinct_days(new, "date_id") if days is None else sorted(days)
+    new = checkpointed(new_facts.select("date_id", "hashtag_id", *schemas.UPDATE_COLUMNS))
+    rows, days = input_summary(new, ["date_id", "hashtag_id"], "date_id")
     if not days:
         return []
-    facts = wh.read(FACTS)
-    start = max_id(facts, "fact_id")
-    old = facts.where(F.col("date_id").isin(days))
+    old = wh.read(FACTS).where(F.col("date_id").isin(days))
     merged = upsert(
-        old, new, ["date_id", "hashtag_id"], list(schemas.UPDATE_COLUMNS), "fact_id", start,
+        old, new, ["date_id", "hashtag_id"], list(schemas.UPDATE_COLUMNS), "fact_id", wh.reserve_ids(FACTS, rows),
         insert_defaults={"created_at": as_timestamp_ntz(run_ts)},
     )
     wh.replace_days(FACTS, merged, days, present_days=days)
@@ -280,7 +278,7 @@ def load_facts(wh, days, run_ts=None, fail_on_violation: bool = True) -> dict:
         day, names = sorted(bad.items())[0]
         raise ConstraintError(f"new facts of {day} break {', '.join(names)}; facts unchanged")
     good = [d for d in broken if d not in bad]
-    loaded = upsert_facts(wh, new.where(F.col("date_id").isin(good)), run_ts, days=good) if good else []
+    loaded = upsert_facts(wh, new.where(F.col("date_id").isin(good)), run_ts) if good else []
     return {"loaded": loaded, "failed": bad, "dropped": dropped}
 
 
@@ -316,6 +314,7 @@ def rebuild_ranking(wh, days, fail_on_violation: bool = True) -> dict:
 
     rows = checkpointed(ranking_rows(wh, days))
     per_day = rows.groupBy("report_date").agg(
+        F.count(F.lit(1)).alias("_rows"),
         (F.count(F.lit(1)) - F.count_distinct("hashtag_id")).alias("_dups"),
         F.count_if(F.col("total_views") < 0).alias("_neg"),
     ).collect()
@@ -330,13 +329,58 @@ def rebuild_ranking(wh, days, fail_on_violation: bool = True) -> dict:
         raise ConstraintError(f"ranking of {day} not rebuilt: {why}")
     good = [d for d in days if d not in bad]
     if good:
-        ranking = wh.read(RANKING)
         keep = rows.where(F.col("report_date").isin(good))
-        with_ids = assign_ids(keep, ["report_date", "hashtag_id"], "rank_id", max_id(ranking, "rank_id"))
+        start = wh.reserve_ids(RANKING, sum(r["_rows"] for r in per_day))
+        with_ids = assign_ids(keep, ["report_date", "hashtag_id"], "rank_id", start)
         wh.replace_days(RANKING, with_ids, good, present_days=[d for d in present if d in set(good)])
     return {"loaded": good, "failed": bad}
 
 
+# --------------------------------------------------- repairing an existing table
+
+REJECTED_FACTS = "rejected_facts"
+MERGED_HASHTAGS = "merged_hashtags"
+
+
+def enforce_constraints(wh, facts: DataFrame) -> DataFrame:
+    """Make the rows of `facts` that break no constraint the fact table, and set the others aside.
+
+    Returns the rejected rows with `rejected_for`, as kept under REJECTED_FACTS.
+    Running it again on the new fact table rejects nothing.
+    """
+    judged = checkpointed(judge_facts(facts, wh.read(HASHTAGS)))
+    rejected = wh.save(REJECTED_FACTS, judged.where(F.col("rejected_for").isNotNull()))
+    kept = judged.where(F.col("rejected_for").isNull()).drop("rejected_for")
+    days = distinct_days(kept, "date_id")
+    wh.replace_days(FACTS, kept, {*days, *wh.days(FACTS)}, present_days=days)
+    return rejected
+
+
+def merge_variants(wh) -> list:
+    """Merge hashtags whose names differ only in spelling form, and their facts and rankings.
+
+    The least id of the variants stands for all. Facts of a day are summed, their
+    rates averaged; the merged row keeps the id and creation time of the fact with
+    the least id. The dimension stays as it is; which hashtag an id now belongs to
+    is kept under MERGED_HASHTAGS. Only days that hold facts of a merged id are
+    rewritten, so a second run changes nothing. Returns those days.
+    """
+    names = checkpointed(wh.read(HASHTAGS).select("hashtag_id", normalize_name(F.col("hashtag_name")).alias("_form")))
+    shared = names.groupBy("_form").agg(F.min("hashtag_id").alias("merged_into"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    variants = names.join(shared, "_form").where("hashtag_id != merged_into").select("hashtag_id", "merged_into")
+    merged_ids = wh.save(MERGED_HASHTAGS, variants)
+    days = distinct_days(wh.read(FACTS).join(merged_ids, "hashtag_id", "left_semi"), "date_id")
+    if not days:
+        return []
+    facts = wh.read(FACTS).where(F.col("date_id").isin(days)).join(merged_ids, "hashtag_id", "left")
+    facts = facts.withColumn("hashtag_id", F.coalesce("merged_into", "hashtag_id"))
+    first = F.min(F.struct("fact_id", "created_at")).alias("_first")
+    merged = fact_ops.rollup_metrics(facts, ["date_id", "hashtag_id"], first)
+    wh.replace_days(FACTS, checkpointed(merged.select("*", "_first.*")), days, present_days=days)
+    rebuild_ranking(wh, days, fail_on_violation=True)
+    return days
+
+
 # --------------------------------------------------------- daily run, backfill
 
 
@@ -362,7 +406,7 @@ def run_daily(wh, records: DataFrame, catalog: DataFrame, ds, run_ts=None, min_r
     run_ts = run_timestamp(run_ts)
     day = as_python_date(ds)
     batch = dedupe.latest_records(records.where(F.col("report_date") == as_date(day)))
-    staged = checkpointed(staged_rows(batch, max_id(wh.read(STAGING), "id"), run_ts))
+    staged = checkpointed(staged_rows(wh, batch, run_ts))
     if staged.isEmpty():
         raise EmptyBatchError(f"no records for {day}; nothing changed")
     wh.replace_days(STAGING, staged, [day], present_days=[day])
@@ -414,7 +458,7 @@ def backfill(wh, records: DataFrame, catalog: DataFrame, start, end, run_ts=None
     first, last = as_python_date(start), as_python_date(end)
     all_days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
     batch = dedupe.latest_records(records.where(F.col("report_date").between(as_date(first), as_date(last))))
-    staged = checkpointed(staged_rows(batch, max_id(wh.read(STAGING), "id"), run_ts))
+    staged = checkpointed(staged_rows(wh, batch, run_ts))
     with_records = distinct_days(staged, "report_date")
     outcome = {d: ("failed", "extract", "empty_batch") for d in all_days if d not in set(with_records)}
     previous = checkpointed(

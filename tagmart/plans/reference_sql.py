@@ -557,8 +557,122 @@ def _null_profile_sql() -> str:
 
 NULL_PROFILE_SQL = _null_profile_sql()
 
+POLL_GAINS_SQL = f"""WITH {TYPED_FEED_CTE},
+polls AS (
+  SELECT hashtag_name, report_date, extracted_at, views
+  FROM records WHERE views IS NOT NULL AND extracted_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY hashtag_name, report_date, extracted_at
+                             ORDER BY batch_id DESC, views DESC) = 1
+)
+SELECT *, lag(views) OVER w AS previous_views, views - coalesce(lag(views) OVER w, 0) AS gained_views
+FROM polls WINDOW w AS (PARTITION BY hashtag_name, report_date ORDER BY extracted_at)"""
+
+# The current record after a batch is the one with the greatest place in the order of all deliveries.
+RECORD_HISTORY_SQL = f"""WITH {TYPED_FEED_CTE},
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY hashtag_name, report_date
+    ORDER BY extracted_at NULLS FIRST, batch_id, views NULLS FIRST, likes NULLS FIRST, shares NULLS FIRST,
+             comments NULLS FIRST, engagement_rate NULLS FIRST) AS place
+  FROM records
+),
+batches AS (
+  SELECT DISTINCT hashtag_name, report_date, batch_id AS from_batch,
+         max(place) OVER (PARTITION BY hashtag_name, report_date ORDER BY batch_id) AS place
+  FROM placed
+),
+current AS (
+  SELECT b.*, p.views, p.likes, p.shares, p.comments, p.engagement_rate,
+         concat_ws('|', coalesce(p.views::text, '-'), coalesce(p.likes::text, '-'), coalesce(p.shares::text, '-'),
+                   coalesce(p.comments::text, '-'), coalesce(p.engagement_rate::text, '-')) AS kept
+  FROM batches b JOIN placed p USING (hashtag_name, report_date, place)
+),
+changes AS (
+  SELECT * FROM current
+  QUALIFY kept IS DISTINCT FROM lag(kept) OVER (PARTITION BY hashtag_name, report_date ORDER BY from_batch)
+)
+SELECT * EXCLUDE (place, kept),
+       lead(from_batch) OVER (PARTITION BY hashtag_name, report_date ORDER BY from_batch) AS until_batch
+FROM changes"""
+
+LOAD_STATUS_SQL = f"""WITH {TYPED_FEED_CTE},
+days AS (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2024-04-30', INTERVAL 1 DAY))::DATE AS report_date),
+counted AS (
+  SELECT report_date,
+         (SELECT count(*) FROM records r WHERE r.report_date = d.report_date) AS landed_records,
+         (SELECT count(*) FROM tag_staging s WHERE s.report_date = d.report_date) AS staged_rows,
+         (SELECT count(*) FROM tag_facts f WHERE f.date_id = d.report_date) AS fact_rows,
+         (SELECT CASE WHEN bool_or(views IS NULL) THEN 'null_views' WHEN bool_or(views < 0) THEN 'negative_views'
+                      WHEN bool_or(engagement_rate < 0) THEN 'negative_engagement' END
+          FROM tag_staging s WHERE s.report_date = d.report_date) AS failed_check
+  FROM days d
+)
+SELECT *, CASE WHEN fact_rows > 0 THEN 'loaded' WHEN failed_check IS NOT NULL THEN 'failed_check'
+               WHEN staged_rows > 0 THEN 'staged' WHEN landed_records > 0 THEN 'landed' ELSE 'missing' END AS status
+FROM counted"""
+
+VIOLATIONS_RATE_WIDTH_SQL = """WITH rates AS (
+  SELECT 'stated' AS rate_kind, engagement_rate AS rate FROM tag_feed
+  UNION ALL
+  SELECT 'derived', (likes + shares + comments) / nullif(views, 0)::DOUBLE FROM tag_feed
+)
+SELECT rate_kind, count(rate) AS records, count(*) FILTER (NOT isfinite(rate) OR abs(rate) >= 999999.99995) AS too_wide,
+       min(rate) FILTER (isfinite(rate)) AS least_rate, max(rate) FILTER (isfinite(rate)) AS greatest_rate
+FROM rates GROUP BY rate_kind"""
+
+VIEW_SPIKES_SQL = """WITH daily AS (
+  SELECT date_id, hashtag_id, hashtag_name, sum(views)::BIGINT AS views
+  FROM tag_facts JOIN hashtag_dim USING (hashtag_id) WHERE views IS NOT NULL GROUP BY ALL
+),
+usual AS (
+  SELECT d.*, count(*) AS baseline_days, sum(b.views) AS total
+  FROM daily d JOIN daily b ON b.hashtag_id = d.hashtag_id AND b.date_id BETWEEN d.date_id - 7 AND d.date_id - 1
+  GROUP BY ALL
+)
+SELECT * EXCLUDE total, total / baseline_days::DOUBLE AS baseline_views,
+       views / (total / baseline_days::DOUBLE) AS spike_ratio
+FROM usual WHERE total > 0 AND views * baseline_days >= 2 * total"""
+
+HASHTAG_RETENTION_SQL = """WITH active AS (
+  SELECT DISTINCT hashtag_id, date_trunc('week', date_id)::DATE AS week
+  FROM tag_facts SEMI JOIN hashtag_dim USING (hashtag_id)
+  WHERE date_id BETWEEN DATE '2020-01-01' AND DATE '2024-03-03'
+),
+firsts AS (SELECT hashtag_id, min(week) AS cohort_week FROM active GROUP BY hashtag_id),
+cohorts AS (SELECT cohort_week, count(*) AS hashtags FROM firsts GROUP BY cohort_week),
+grid AS (
+  SELECT *, unnest(generate_series(cohort_week, DATE '2024-02-26', INTERVAL 7 DAY))::DATE AS week FROM cohorts
+)
+SELECT cohort_week, ((week - cohort_week) // 7)::INTEGER AS weeks_later, hashtags, active_hashtags,
+       100.0::DOUBLE * active_hashtags / hashtags AS retention_pct
+FROM (
+  SELECT g.*, (SELECT count(*) FROM active a JOIN firsts f USING (hashtag_id)
+               WHERE a.week = g.week AND f.cohort_week = g.cohort_week) AS active_hashtags
+  FROM grid g
+)"""
+
+ENFORCE_FACT_CONSTRAINTS_SQL = """WITH judged AS (
+  SELECT *, CASE WHEN hashtag_id IS NULL THEN 'null_hashtag'
+                 WHEN hashtag_id NOT IN (SELECT hashtag_id FROM hashtag_dim) THEN 'unknown_hashtag'
+                 WHEN date_id NOT BETWEEN DATE '2020-01-01' AND DATE '2030-12-31' THEN 'bad_date'
+                 WHEN least(views, likes, shares, comments) < 0 THEN 'negative_counter'
+                 WHEN engagement_rate NOT BETWEEN 0 AND 1 THEN 'rate_range' END AS broken
+  FROM tag_facts
+)
+SELECT * EXCLUDE broken,
+       CASE WHEN broken IS NOT NULL THEN broken
+            WHEN row_number() OVER (PARTITION BY date_id, hashtag_id, broken IS NULL ORDER BY created_at DESC, fact_id DESC) > 1
+            THEN 'repeated_key' END AS rejected_for
+FROM judged"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
+    "poll_gains": POLL_GAINS_SQL,
+    "record_history": RECORD_HISTORY_SQL,
+    "load_status": LOAD_STATUS_SQL,
+    "violations_rate_width": VIOLATIONS_RATE_WIDTH_SQL,
+    "view_spikes": VIEW_SPIKES_SQL,
+    "hashtag_retention": HASHTAG_RETENTION_SQL,
+    "enforce_fact_constraints": ENFORCE_FACT_CONSTRAINTS_SQL,
     "ingest_records": INGEST_RECORDS_SQL,
     "quarantine_bad_records": QUARANTINE_BAD_RECORDS_SQL,
     "dedupe_latest_records": DEDUPE_LATEST_RECORDS_SQL,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tagmart import schemas
 from tagmart.functions.dates import as_date
 from tagmart.functions.metrics import growth_percent
-from tagmart.operators.dimensions import broadcast_calendar, calendar, in_calendar
+from tagmart.operators.dimensions import broadcast_calendar, calendar, date_series, in_calendar
 from tagmart.operators.facts import rank_by_views
 
 
@@ -341,3 +341,36 @@ def hashtag_streaks(facts: DataFrame) -> DataFrame:
         F.col("_b.streak_end").alias("streak_end"),
         "fact_days",
     )
+
+
+def load_status(spark: SparkSession, records: DataFrame, staged: DataFrame, facts: DataFrame, start, end) -> DataFrame:
+    """How far the load of every date of [start, end] got.
+
+    Counts of ingested records, staged rows and facts, the first check that the
+    staged rows fail, and the status: loaded, failed_check, staged, landed or missing.
+    """
+    s, e = as_date(start), as_date(end)
+
+    def rows_per_day(rows: DataFrame, day: str, name: str, *more) -> DataFrame:
+        return rows.where(F.col(day).between(s, e)).groupBy(F.col(day).alias("report_date")).agg(F.count(F.lit(1)).alias(name), *more)
+
+    failed = (
+        F.when(F.count_if(F.col("views").isNull()) > 0, "null_views")
+        .when(F.count_if(F.col("views") < 0) > 0, "negative_views")
+        .when(F.count_if(F.col("engagement_rate") < 0) > 0, "negative_engagement")
+    )
+    days = (
+        date_series(spark, start, end, "report_date")
+        .join(rows_per_day(records, "report_date", "landed_records"), "report_date", "left")
+        .join(rows_per_day(staged, "report_date", "staged_rows", failed.alias("failed_check")), "report_date", "left")
+        .join(rows_per_day(facts, "date_id", "fact_rows"), "report_date", "left")
+        .fillna(0, ["landed_records", "staged_rows", "fact_rows"])
+    )
+    status = (
+        F.when(F.col("fact_rows") > 0, "loaded")
+        .when(F.col("failed_check").isNotNull(), "failed_check")
+        .when(F.col("staged_rows") > 0, "staged")
+        .when(F.col("landed_records") > 0, "landed")
+        .otherwise("missing")
+    )
+    return days.select("report_date", "landed_records", "staged_rows", "fact_rows", "failed_check", status.alias("status"))
