@@ -12,20 +12,22 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagmart.llm.common import id_and_text, portions, table, tokenizer_file
+from tagmart.llm.common import id_and_text, table, tokenizer_file
 
 CHUNK_BYTES = 512
 MIN_GAP = 16
 STORED_BYTES = 48_000_000
-PORTION_CHARS = 500_000  # encoded at a time
+PORTION_BYTES = 500_000  # encoded at a time
 
 #: Text on which Python's own patterns and lower case agree with the tokenizer's: Latin letters, ASCII digits and signs.
 SIMPLE = re.compile(r"[\t\n\r\x20-\x7e\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]*")
@@ -150,18 +152,27 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     vocabulary is the content of a word-level tokenizer file. A missing or empty
     text has no ids. Rows are encoded one by one, so repeated rows and missing
-    doc_ids change nothing; other columns are ignored.
+    doc_ids change nothing; other columns are ignored. Ids stay in Arrow arrays,
+    a few bytes each, however many a batch has.
     """
 
-    @F.pandas_udf("struct<ids:array<int>,decoded:string>")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(vocabulary)
-        parts = portions([texts.to_frame("text")], PORTION_CHARS)
-        ids = [np.frombuffer(data, "<i4") for part in parts for data in coder.encode(part["text"].tolist())]
-        decoded = [coder.tokenizer.decode(row.tolist(), skip_special_tokens=False) for row in ids]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": decoded})
-
-    return id_and_text(docs).withColumn("encoded", encoded("text")).select("doc_id", "text", "encoded.*")
+        for batch in batches:
+            size = pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64)
+            ends = np.flatnonzero(np.diff(np.cumsum(size) // PORTION_BYTES, append=-1)) + 1
+            for start, end in zip([0, *ends], ends):
+                part = batch.slice(start, end - start)
+                coded = coder.encode(part["text"].to_pylist())
+                offsets = np.cumsum([0, *map(len, coded)]) // 4
+                ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+                decoded = [coder.tokenizer.decode(np.frombuffer(row, "<i4").tolist(), skip_special_tokens=False) for row in coded]
+                columns = [part["doc_id"], part["text"], ids, pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "ids", "decoded"])
+
+    texts = id_and_text(docs)
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(encode, f"doc_id {id_type}, text string, ids array<int>, decoded string")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
