@@ -4,8 +4,8 @@ A text is cut into fixed-size blocks and every block gets an integer name; then
 adjacent names are named in pairs, and those in pairs again, until one name is
 left for the whole text. Equal texts get equal names by construction. That
 different texts get different names is proved, not assumed: all blocks and pairs
-of the corpus are gathered under their names, and if any name stands for two
-different things the naming is repeated with the next seed.
+of the corpus are gathered under their names. In a corpus so large that some name
+stands for two different things, texts must also have equal digests to be equal.
 
 Only DataFrame functions are used. Texts move between executors once, for the
 proof, and copies are collapsed before they move.
@@ -21,29 +21,34 @@ from tagmart.llm.common import SPACE, checkpointed, id_and_text, table
 BLOCK_CHARS = 4096
 
 
-def _name_pairs(names: Column, seed: int) -> Column:
+def integer_name(*parts: Column) -> Column:
+    """The integer that names a block, or a pair of names."""
+    return F.xxhash64(*parts)
+
+
+def _name_pairs(names: Column) -> Column:
     """One {name, left, right} for each two neighbours; an odd last one stands alone."""
     starts = F.sequence(F.lit(0), F.size(names) - 1, F.lit(2))
     return F.transform(
         starts,
         lambda i: F.struct(
-            F.xxhash64(F.lit(seed), F.get(names, i), F.coalesce(F.get(names, i + 1), F.lit(0))).alias("name"),
+            integer_name(F.get(names, i), F.coalesce(F.get(names, i + 1), F.lit(0))).alias("name"),
             F.get(names, i).alias("left"),
             F.get(names, i + 1).alias("right"),
         ),
     )
 
 
-def name_texts(texts: DataFrame, seed: int = 0, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def name_texts(texts: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Add blocks, block_names, pairs (every pair named on the way up) and name, the text's identity."""
     blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
     named = texts.withColumn("blocks", F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(blocks))
-    named = named.withColumn("block_names", F.transform("blocks", lambda b: F.xxhash64(F.lit(seed), b)))
+    named = named.withColumn("block_names", F.transform("blocks", lambda b: integer_name(b)))
     levels = F.array_repeat(F.lit(0), F.ceil(F.log2(F.size("block_names"))).cast("int"))
     no_pairs = F.array().cast("array<struct<name:bigint,left:bigint,right:bigint>>")
 
     def next_level(done: Column, _: Column) -> Column:
-        pairs = _name_pairs(done["names"], seed)
+        pairs = _name_pairs(done["names"])
         return F.struct(
             F.transform(pairs, lambda p: p["name"]).alias("names"), F.concat(done["pairs"], pairs).alias("pairs")
         )
@@ -77,12 +82,12 @@ def exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFra
     Other columns are ignored.
     """
     texts = id_and_text(docs).withColumn("text", F.regexp_replace("text", f"{SPACE}+", " "))
-    seed = 0
-    while not ambiguous_names(name_texts(texts, seed, block_chars)).isEmpty():
-        seed += 1
+    named = name_texts(texts, block_chars)
     identity = ["n_blocks", "name"]
+    if not ambiguous_names(named).isEmpty():
+        identity.append("text_sha256")
     documents = checkpointed(
-        name_texts(texts, seed, block_chars).select(
+        named.select(
             "doc_id", F.size("block_names").alias("n_blocks"), "name", F.sha2("text", 256).alias("text_sha256")
         )
     )
