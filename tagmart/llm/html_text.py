@@ -16,6 +16,7 @@ depend on one site's markup.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -28,6 +29,8 @@ from xxhash import xxh32_intdigest
 from tagmart.llm.common import table, tokens
 
 SAMPLE_PAGES = 300
+PLAIN_PAGES = 60
+SAMPLE_CHARS = 100_000  # of a training page; longer ones are taken only if there are too few others, and cut
 PATH_SIZE, WORD_SIZE, EXTRA = 401, 32, 4
 HIDDEN = 16
 EPOCHS = 12
@@ -50,6 +53,9 @@ INLINE = set(
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
+#: Classes that begin so tell what a page or an article has around it, not what the element is.
+STATE = re.compile(r"(?:has|with|without|no|not|is|show|hide)[-_]")
+
 #: Names of elements, classes and ids that hold an article, or something else.
 ARTICLE = "article main content post entry story body-text article-body".split()
 OTHER = (
@@ -66,15 +72,20 @@ class Block:
     names: tuple[str, ...]
     text: str
     linked: int = 0
+    article: bool = False  # known to be, whatever the names say
 
 
 def page_blocks(html: str) -> list[Block]:
     """All non-empty leaf blocks of a page in order; broken markup is read as far as it makes sense."""
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
+    opened: Counter = Counter()
     parts: list[str] = []
     linked = at = 0
 
+    def leave() -> None:
+        opened[stack.pop()[0]] -= 1
+
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
@@ -96,16 +107,17 @@ def page_blocks(html: str) -> list[Block]:
         if tag not in INLINE:
             close()
         if match[3]:
-            for i in range(len(stack) - 1, max(-1, len(stack) - 200), -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
-                    break
+            if opened[tag]:
+                while stack[-1][0] != tag:
+                    leave()
+                leave()
         elif tag not in VOID and not match[5].endswith("/"):
             if tag in ("p", "li", "td", "tr", "dd", "dt", "option"):
                 while stack and (stack[-1][0] == tag or stack[-1][0] in INLINE):
-                    stack.pop()
+                    leave()
             named = " ".join("".join(found) for found in NAMES.findall(match[5])).lower() if match[5] else ""
-            stack.append((tag, tuple(re.findall(r"[a-z]+", named))))
+            stack.append((tag, tuple(word for name in named.split() if not STATE.match(name) for word in re.findall(r"[a-z]+", name))))
+            opened[tag] += 1
     parts.append(html[at:])
     close()
     return blocks
@@ -266,36 +278,52 @@ def relaid(blocks: list[Block], rng: np.random.Generator) -> list[Block]:
     pick = lambda names: str(rng.choice(names))
     shell = ("html", "body", *("div",) * int(rng.integers(3)))
     inner = (pick(["article", "main", "section", "div"]), pick(ARTICLE))
+    if rng.random() < 0.3:  # a site whose names say nothing
+        inner = ("div", f"name{rng.integers(1000)}")
     article = [b for b in blocks if role(b)]
     spare = [word for b in blocks for word in b.text.split()[:40]] or ["text"]
 
     def other(inside: bool) -> list[Block]:
         names = (*shell, *(inner if inside else ()), pick(["div", "section", "aside", "ul", "form", "header", "footer", "nav"]))
-        names = (*names, pick(OTHER), pick(["p", "li", "div", "span", "h3"]))
-        size = lambda: int(rng.choice([1, 2, 3, 8, 20, 60]))
         links = bool(rng.integers(2))
-        texts = [" ".join(rng.choice(spare, size())) for _ in range(int(rng.integers(1, 5)))]
+        unnamed = links and not inside and rng.random() < 0.3
+        names = (*names, f"name{rng.integers(1000)}" if unnamed else pick(OTHER), pick(["p", "li", "div", "span", "h3"]))
+        size = lambda: int(rng.choice([1, 2, 3, 8, 20, 60]))
+        end = "." * int(not unnamed and rng.integers(2))  # comments and notices are sentences too
+        texts = [" ".join(rng.choice(spare, size())) + end for _ in range(int(rng.choice([1, 1, 2, 3, 4])))]
         return [Block(names, text, len(text) * links) for text in texts]
 
-    body = [Block((*shell, *inner, *b.names[-1:]), b.text, b.linked) for b in article]
+    body = [Block((*shell, *inner, *b.names[-1:]), b.text, b.linked, True) for b in article]
     if len(body) > 2 and rng.random() < 0.3:
         at = int(rng.integers(1, len(body)))
         body[at:at] = other(True)
     after = other(True) if rng.random() < 0.5 else []
-    before, below = ([b for _ in range(int(rng.integers(1, 6))) for b in other(False)] for _ in range(2))
+    before, below = ([b for _ in range(int(rng.choice([0, 1, 1, 2, 5]))) for b in other(False)] for _ in range(2))
     return [*before, *body, *after, *below]
 
 
+def plain_article(rng: np.random.Generator) -> list[Block]:
+    """A heading and paragraphs of made-up words, to be relaid where a table's own pages don't name their articles."""
+    words = ["".join(rng.choice(list("aeinorstlu"), int(rng.integers(2, 9)))) for _ in range(60)]
+    sizes = [int(rng.integers(2, 8)), *rng.integers(8, 90, int(rng.integers(2, 9))).tolist()]
+    texts = [" ".join(rng.choice(words, size)).capitalize() + "." * (k > 0) for k, size in enumerate(sizes)]
+    return [Block(("html", "body", "article", "p" if k else "h1"), text) for k, text in enumerate(texts)]
+
+
 def train_labeller(pages: list[str], epochs: int = EPOCHS, seed: int = 0) -> BlockLabeller:
-    """A labeller from sample pages: each as it is and relaid twice."""
+    """A labeller from sample pages that name their article, each as it is and relaid twice.
+
+    PLAIN_PAGES made-up articles are always added, so the labeller is trained
+    whatever the pages. Of a long page the first and the last 40 blocks are learnt from.
+    """
     rng = np.random.default_rng(seed)
     read = [blocks for blocks in map(page_blocks, pages) if any(map(role, blocks))]
     read = [blocks[:40] + blocks[40:][-40:] for blocks in read]
-    sample = [*read, *(relaid(blocks, rng) for blocks in read for _ in range(2))]
+    made_up = [plain_article(rng) for _ in range(PLAIN_PAGES if read else SAMPLE_PAGES)]
+    sample = [*read, *(relaid(blocks, rng) for blocks in [*read, *made_up] for _ in range(2))]
     labeller = BlockLabeller(seed)
-    if sample:
-        labels = [np.array([role(b) for b in blocks], np.float32) for blocks in sample]
-        labeller.fit(page_features(sample), labels, epochs, seed)
+    labels = [np.array([role(b) or b.article for b in blocks], np.float32) for blocks in sample]
+    labeller.fit(page_features(sample), labels, epochs, seed)
     return labeller
 
 
@@ -316,12 +344,14 @@ def main_text(html: Column, labeller: BlockLabeller) -> Column:
 
 
 def training_pages(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> list[str]:
-    """sample_pages distinct pages, the first by a hash of their html.
+    """sample_pages distinct pages, the first by a hash of their html, pages up to SAMPLE_CHARS before longer ones.
 
     If there are fewer, they take turns to fill the sample, each time to be relaid anew.
     """
-    usable = pages.select("html", F.xxhash64("html").alias("hash")).filter(F.length("html").between(1, 100_000))
-    first = [row["hash"] for row in usable.select("hash").distinct().orderBy("hash").limit(sample_pages).collect()]
+    usable = pages.filter(F.length("html") > 0).select(
+        F.left("html", F.lit(SAMPLE_CHARS)).alias("html"), F.xxhash64("html").alias("hash"), (F.length("html") > SAMPLE_CHARS).alias("long")
+    )
+    first = [row["hash"] for row in usable.select("long", "hash").distinct().orderBy("long", "hash").limit(sample_pages).collect()]
     chosen = usable.filter(F.col("hash").isin(first)).groupBy("hash").agg(F.min("html").alias("html"))
     found = [row["html"] for row in chosen.orderBy("hash").collect()]
     return [found[i % len(found)] for i in range(sample_pages)] if found else []
