@@ -8,7 +8,7 @@ executor never costs more than the stage it was working on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagmart.llm import line_dedup, near_dedup, packing, quality_classifier, secret_scan
@@ -16,22 +16,33 @@ from tagmart.llm.common import table
 from tagmart.session import new_work_dir
 
 
-def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The columns of docs from changed, n_chars following the new text."""
-    columns = [F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]
-    return changed.select(*columns)
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns in one, where no name that an operator uses can meet theirs."""
+    others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("document"))
+
+
+def _as_before(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of docs again; n_chars, if there is one, follows the text."""
+
+    def column(name: str) -> Column:
+        if name == "n_chars":
+            return F.length("text").cast("long")
+        return F.col(name if name in ("doc_id", "text") else f"document.`{name}`")
+
+    return changed.select(*[column(name).alias(name) for name in docs.columns])
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the folder's labels, rates poor or toxic."""
     model = quality_classifier.train_on_labels(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return quality_classifier.rate(docs, model).filter("kept").select(*docs.columns)
+    return _as_before(quality_classifier.rate(_set_apart(docs), model).filter("kept"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep each repeated line in one document; a document of which nothing is left goes."""
-    left = line_dedup.dedup_lines(docs)
-    return _with_text(docs, left.filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")))
+    left = line_dedup.dedup_lines(_set_apart(docs))
+    return _as_before(left.filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,9 +53,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the text by a mask."""
-    found = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    found = found.withColumn("_secrets", secret_scan.secret_spans(F.col("text")))
-    return _with_text(docs, found.withColumn("text", secret_scan.masked(F.col("text"), F.col("_secrets"))))
+    found = _set_apart(docs).withColumn("text", F.coalesce("text", F.lit("")))
+    found = found.withColumn("secrets", secret_scan.secret_spans(F.col("text")))
+    return _as_before(found.withColumn("text", secret_scan.masked(F.col("text"), F.col("secrets"))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -158,10 +158,9 @@ def rate(docs: DataFrame, model: OrdinalModel, select_from: int = SELECT_FROM, m
         chances = np.concatenate(parts) if parts else np.zeros((0, len(model.thresholds)))
         return pd.DataFrame({"expected_grade": chances.sum(1), "chance": chances[:, select_from - 1]})
 
-    new = ("expected_grade", "chance", "kept")
-    result = docs.select(*[c for c in docs.columns if c not in new], rated(F.coalesce("text", F.lit(""))).alias("_rated"))
-    columns = [c for c in result.columns if c != "_rated"]
-    return result.select(*columns, "_rated.*").withColumn("kept", F.col("chance") >= min_chance)
+    others = [c for c in docs.columns if c not in ("expected_grade", "chance", "kept")]
+    result = docs.select(F.struct(*others).alias("row"), rated(F.coalesce("text", F.lit(""))).alias("rating"))
+    return result.select("row.*", "rating.*", (F.col("rating.chance") >= min_chance).alias("kept"))
 
 
 def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
