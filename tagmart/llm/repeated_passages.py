@@ -9,8 +9,8 @@ where that doesn't decide, and then beyond what they are known to share.
 Not every suffix is sorted, only those at anchors: places that the text around
 them picks, at least one in ANCHOR_SPAN bytes, and the same ones wherever a passage
 recurs. A suffix is written as two names, of the CORE bytes that follow the anchor
-in any passage long enough, and of all that lies within reach around it. Two
-suffixes that agree in both names have all passages around the anchor in common.
+in any passage long enough, and of all passages that belong to the anchor. Two
+suffixes that agree in both names have these passages in common.
 Where only the core agrees, the passages around the anchors are compared byte by
 byte, each different surrounding once, however many documents hold it.
 """
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -33,45 +33,57 @@ from tagmart.llm.common import id_and_text, portions, stored, table
 PASSAGE = 400  # bytes
 ANCHOR_SPAN = 128  # every string of so many bytes holds an anchor
 GRAM = 8  # bytes by which anchors are picked
-BEFORE = ANCHOR_SPAN - GRAM  # a passage starts at most so far before its first anchor
+BEFORE = ANCHOR_SPAN - GRAM  # a passage starts at most so far before its anchor
 CORE = PASSAGE - BEFORE
 NAME = 16  # bytes of a suffix's two names
 RUN = 400_000  # suffixes sorted at a time
-COMPARED = 64  # suffixes of one core and run that take part in the merge; more are known to recur
+COMPARED = 64  # more than 2; suffixes of one core and run that take part in the merge; more are known to recur
 GROUP = 2_000  # surroundings of one core compared in one go
 
 SAME, DIFFERENT = 2, 1  # what is known of an anchor's surroundings: they recur, or only the core does
 
 
-def _slide(values: np.ndarray, width: int, least) -> np.ndarray:
-    """least (np.minimum or np.maximum) of every `width` neighbours."""
+def _least_of(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every `width` neighbours."""
     done = 1
     while 2 * done <= width:
-        values = least(values[:-done], values[done:])
+        values = np.minimum(values[:-done], values[done:])
         done *= 2
     rest = width - done
-    return least(values[: len(values) - rest], values[rest:]) if rest else values
+    return np.minimum(values[: len(values) - rest], values[rest:])
 
 
 def anchors(data: bytes) -> np.ndarray:
-    """Places whose next bytes have the least hash within some ANCHOR_SPAN bytes around them."""
-    if len(data) < ANCHOR_SPAN:
-        return np.zeros(0, np.int64)
+    """The anchors of a text: their places, and how far before each the first and the last of its passages start.
+
+    A passage belongs to the place in its first ANCHOR_SPAN bytes whose next GRAM
+    bytes have the least hash, the first one among equals; so equal passages have
+    their anchor at the same distance.
+    """
+    passages = len(data) - PASSAGE + 1
+    if passages < 1:
+        return np.zeros((0, 3), np.int64)
     grams = np.frombuffer(data, np.uint8).astype(np.uint64)
     for step in (1, 2, 4):
         grams = grams[:-step] << np.uint64(8 * step) | grams[step:]
     grams = grams * np.uint64(0x9E3779B97F4A7C15)
     grams ^= grams >> np.uint64(29)
-    width = ANCHOR_SPAN - GRAM + 1
-    least = _slide(grams, width, np.minimum)
-    edge = np.zeros(width - 1, np.uint64)
-    return np.flatnonzero(_slide(np.concatenate([edge, least, edge]), width, np.maximum) == grams)
+    place = np.uint64(2**32 - 1)
+    ranked = grams & ~place | np.arange(len(grams), dtype=np.uint64)  # the first among equals is the least
+    at = (_least_of(ranked, BEFORE + 1)[:passages] & place).astype(np.int64)
+    last = np.append(np.flatnonzero(np.diff(at)), passages - 1)
+    first = np.append(0, last[:-1] + 1)
+    return np.stack([at[first], at[first] - first, at[last] - last], axis=1)
+
 
+def surroundings(data: bytes, at: int, first: int, last: int) -> bytes:
+    """The bytes of all passages of an anchor."""
+    return data[at - first : at - last + PASSAGE]
 
-def surroundings(data: bytes, at: int) -> tuple[int, bytes]:
-    """How far they start before the anchor, and the bytes of all passages that an anchor can be the first of."""
-    before = min(at, BEFORE)
-    return before, data[at - before : at + PASSAGE]
+
+def packed_place(more: int, found: np.ndarray) -> np.ndarray:
+    """18 bits that tell documents apart, the distances of the first and last passage, and the anchor's position."""
+    return np.int64(more) << 46 | found[:, 1] << 39 | found[:, 2] << 32 | found[:, 0]
 
 
 def front_coded(strings: np.ndarray) -> tuple[bytes, bytes]:
@@ -158,7 +170,9 @@ def sorted_runs(names: np.ndarray, owners: np.ndarray, ranges: int) -> pd.DataFr
     """
     order = np.lexsort((names[:, 1], names[:, 0]))
     names, owners = names[order], owners[order]
-    known = np.where(_rank(names) > 1, SAME, np.where(_rank(names[:, :1]) >= COMPARED, DIFFERENT, 0))
+    known = np.where(_rank(names) > 1, SAME, 0)
+    rest = np.flatnonzero(known == 0)  # of each pair of names two at most, so COMPARED of one core have different surroundings
+    known[rest[_rank(names[rest, :1]) >= COMPARED]] = DIFFERENT
     place = np.where(known > 0, owners[:, 0].view(np.uint64), names[:, 0])
     part = (place >> np.uint64(33)).astype(np.int64) * ranges >> 31
     rows = []
@@ -199,8 +213,8 @@ def merge_runs(runs: pd.DataFrame) -> pd.DataFrame:
 def recurring_suffixes(texts: DataFrame) -> DataFrame:
     """Suffixes at anchors whose core recurs: key, place, known, and whether to compare their surroundings.
 
-    texts has key, more and text, the first two naming the document by 96 bits; a
-    place holds the last 32 of them and the position.
+    texts has key, more and text, the first two naming the document by 82 bits; for
+    place see packed_place.
     """
     ranges = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -214,12 +228,11 @@ def recurring_suffixes(texts: DataFrame) -> DataFrame:
         for batch in portions(batches):
             for key, more, text in zip(batch["key"], batch["more"], batch["text"]):
                 data = text.encode()
-                at = anchors(data)
-                at = at[at + CORE <= len(data)]
-                for a in at.tolist():
-                    before, around = surroundings(data, a)
-                    names += xxh3_64_intdigest(data[a : a + CORE]), xxh3_64_intdigest(around, before)
-                owners.append(np.stack([np.full(len(at), key, np.int64), np.int64(more) << 32 | at], axis=1))
+                found = anchors(data)
+                for at, first, last in found.tolist():
+                    around = surroundings(data, at, first, last)
+                    names += xxh3_64_intdigest(data[at : at + CORE]), xxh3_64_intdigest(around, first)
+                owners.append(np.stack([np.full(len(found), key, np.int64), packed_place(more, found)], axis=1))
                 if len(names) > 2 * RUN:
                     yield run()
                     names, owners = [], []
@@ -230,83 +243,90 @@ def recurring_suffixes(texts: DataFrame) -> DataFrame:
     return runs.groupBy("part").applyInPandas(merge_runs, "key long, place long, known int, compare boolean")
 
 
-def _by_document(places: DataFrame, *fields: str) -> DataFrame:
+def _bits(column: str, start: int, count: int):
+    return F.shiftright(column, start).bitwiseAND(F.lit((1 << count) - 1))
+
+
+def _by_document(places: DataFrame, **fields) -> DataFrame:
     """key, more and `found`, an array of the position and the fields, of each document."""
-    more = F.shiftright("place", 32).cast("int").alias("more")
-    position = F.col("place").bitwiseAND(F.lit(2**32 - 1)).alias("position")
-    return places.groupBy("key", more).agg(F.collect_list(F.struct(position, *fields)).alias("found"))
+    position = _bits("place", 0, 32).alias("position")
+    found = F.struct(position, *[value.cast("int").alias(name) for name, value in fields.items()])
+    return places.groupBy("key", F.shiftright("place", 46).cast("int").alias("more")).agg(F.collect_list(found).alias("found"))
 
 
 def compare_surroundings(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """key, place, before and after: how far the passages around the given anchors reach that recur around others."""
+    """key, place, least and most: how far before the given anchors passages start that recur around others."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
             rows = []
             for key, more, text, found in zip(batch["key"], batch["more"], batch["text"], batch["found"]):
                 data = text.encode()
-                for a in sorted({place["position"] for place in found}):
-                    core = xxh3_64_intdigest(data[a : a + CORE]) - 2**63
-                    rows.append((core, key, int(more) << 32 | a, *surroundings(data, a)))
-            yield pd.DataFrame(rows, columns=["core", "key", "place", "before", "around"])
+                for at, first, last in sorted({(p["position"], p["first"], p["last"]) for p in found}):
+                    core = xxh3_64_intdigest(data[at : at + CORE]) - 2**63
+                    place = int(packed_place(more, np.array([(at, first, last)], np.int64))[0])
+                    rows.append((core, key, place, first, surroundings(data, at, first, last)))
+            yield pd.DataFrame(rows, columns=["core", "key", "place", "first", "around"])
 
-    fields = "core long, key long, place long, before int, around binary"
-    around = texts.join(_by_document(places), ["key", "more"]).select("key", "more", "text", "found").mapInPandas(cut, fields)
+    fields = "core long, key long, place long, first int, around binary"
+    places = _by_document(places, first=_bits("place", 39, 7), last=_bits("place", 32, 7))
+    around = texts.join(places, ["key", "more"]).select("key", "more", "text", "found").mapInPandas(cut, fields)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in zip(*[batch[c].tolist() for c in ("core", "key", "place", "before", "around")]))
+        rows = (row for batch in batches for row in zip(*[batch[c].tolist() for c in ("core", "key", "place", "first", "around")]))
         for _, members in groupby(rows, itemgetter(0)):
-            yield from _passages_of_core(members)
-
-    found = around.repartition("core").sortWithinPartitions("core").mapInPandas(compare, "passage binary, key long, place long, least int, most int")
-    found = stored(found, "passages")
-    # Passages of cores with more surroundings than are compared in one go.
-    open_passages = found.filter("passage IS NOT NULL")
-    recurring = open_passages.groupBy("passage").agg(F.count("*").alias("n")).filter("n > 1").select("passage")
-    found = found.filter("passage IS NULL").unionByName(open_passages.join(recurring, "passage", "left_semi"))
-    reach = found.groupBy("key", "place").agg(F.min("least").alias("least"), F.max("most").alias("before"))
-    return reach.select("key", "place", "before", (PASSAGE - F.col("least")).alias("after"))
-
+            group = list(islice(members, GROUP))
+            following = list(islice(members, GROUP))
+            alone = not following
+            while group:
+                yield _recurring_passages(group, alone)
+                group, following = following, list(islice(members, GROUP))
+
+    ordered = around.repartition("core").sortWithinPartitions("core")
+    found = stored(ordered.mapInPandas(compare, "passage binary, key long, place long, least int, most int"), "passages")
+    # Passages that occur once among the surroundings compared in one go may recur among others of their core.
+    single = found.filter("passage IS NOT NULL")
+    recurring = single.groupBy("passage").agg(F.count("*").alias("n")).filter("n > 1").select("passage")
+    single = single.filter("key IS NOT NULL").join(recurring, "passage", "left_semi")
+    found = found.filter("passage IS NULL").unionByName(single)
+    return found.groupBy("key", "place").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+
+
+def _recurring_passages(group: list[tuple], alone: bool) -> pd.DataFrame:
+    """Compare all passages around some anchors of one core.
+
+    Returns for each anchor the least and the greatest distance at which a passage
+    starts before it that recurs in the group. If the core has more anchors than
+    the group, passages are also returned by name: those that occur once with
+    their anchor, the others without.
+    """
+    seen: dict[bytes, int] = {}  # the anchor and distance of a passage's first occurrence, or -1 once it recurs
+    least, most = [BEFORE + 1] * len(group), [-1] * len(group)
 
-def _passages_of_core(members: Iterator[tuple]) -> Iterator[pd.DataFrame]:
-    """Compare all passages around the anchors of one core.
+    def recurs(n: int, distance: int) -> None:
+        if distance < least[n]:
+            least[n] = distance
+        if distance > most[n]:
+            most[n] = distance
 
-    Returns for each anchor the least and the greatest distance at which a
-    recurring passage starts before it. Of a core with more than GROUP anchors the
-    passages are returned one by one, named, to be counted together.
-    """
-    columns = ["passage", "key", "place", "least", "most"]
-    group: list[tuple] = []
-    large = False
-    for member in members:
-        group.append(member)
-        if len(group) > GROUP:
-            large = True
-            yield pd.DataFrame(_named_passages(group), columns=columns)
-            group = []
-    if large:
-        yield pd.DataFrame(_named_passages(group), columns=columns)
-        return
-    first: dict[bytes, tuple[int, int]] = {}
-    reach: dict[int, tuple[int, int]] = {}
-    for n, (_, _, _, before, around) in enumerate(group):
+    for n, (_, _, _, first, around) in enumerate(group):
         for start in range(len(around) - PASSAGE + 1):
-            if start > before:
-                break
-            other = first.setdefault(around[start : start + PASSAGE], (n, before - start))
-            if other[0] != n:
-                for i, distance in (other, (n, before - start)):
-                    least, most = reach.get(i, (distance, distance))
-                    reach[i] = min(least, distance), max(most, distance)
-    yield pd.DataFrame([(None, group[i][1], group[i][2], *ends) for i, ends in reach.items()], columns=columns)
-
-
-def _named_passages(group: list[tuple]) -> list[tuple]:
-    return [
-        (sha256(around[start : start + PASSAGE]).digest()[:16], key, place, before - start, before - start)
-        for _, key, place, before, around in group
-        for start in range(min(before, len(around) - PASSAGE) + 1)
-    ]
+            passage = around[start : start + PASSAGE]
+            here = n * ANCHOR_SPAN + first - start
+            other = seen.setdefault(passage, here)
+            if other != here:
+                recurs(n, first - start)
+                if other >= 0:
+                    recurs(*divmod(other, ANCHOR_SPAN))
+                    seen[passage] = -1
+    rows = [(None, group[n][1], group[n][2], least[n], most[n]) for n in range(len(group)) if most[n] >= 0]
+    if not alone:
+        for passage, at in seen.items():
+            n, distance = divmod(at, ANCHOR_SPAN)
+            owner = (None,) * 4 if at < 0 else (group[n][1], group[n][2], distance, distance)
+            rows.append((sha256(passage).digest()[:16], *owner))
+    found = pd.DataFrame(rows, columns=["passage", "key", "place", "least", "most"], dtype=object)
+    return found.astype({"key": "Int64", "place": "Int64", "least": "Int32", "most": "Int32"})
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -319,11 +339,11 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     Repeated rows repeat each other's text. Other columns are ignored.
     """
     texts = id_and_text(docs)
-    texts = texts.withColumns({"key": F.xxhash64("text", "doc_id"), "more": F.hash("doc_id", "text")})
+    texts = texts.withColumns({"key": F.xxhash64("text", "doc_id"), "more": F.shiftright(F.hash("doc_id", "text"), 14)})
     suffixes = stored(recurring_suffixes(texts), "suffixes")
-    same = suffixes.filter(F.col("known") == SAME).select("key", "place", F.lit(BEFORE).alias("before"), F.lit(PASSAGE).alias("after"))
+    same = suffixes.filter(F.col("known") == SAME).select("key", "place", _bits("place", 32, 7).alias("least"), _bits("place", 39, 7).alias("most"))
     reach = same.unionAll(compare_surroundings(texts, suffixes.filter("compare")))
-    covered = stored(_by_document(reach, "before", "after"), "covered")
+    covered = stored(_by_document(reach, least=F.col("least"), most=F.col("most")), "covered")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
@@ -332,11 +352,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
                 data = text.encode()
                 ends = np.zeros(len(data) + 1, np.int64)
                 for place in found if found is not None else ():
-                    start = max(0, place["position"] - place["before"])
-                    end = min(len(data), place["position"] + place["after"])
-                    if end - start >= PASSAGE:
-                        ends[start] += 1
-                        ends[end] -= 1
+                    ends[place["position"] - place["most"]] += 1
+                    ends[place["position"] - place["least"] + PASSAGE] -= 1
                 removed = np.cumsum(ends)[:-1] > 0
                 spans = int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum())
                 kept = np.frombuffer(data, np.uint8)[~removed].tobytes() if spans else data
