@@ -18,9 +18,6 @@ byte, each different surrounding once, however many documents hold it.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
-from itertools import groupby, islice
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -38,7 +35,9 @@ CORE = PASSAGE - BEFORE
 NAME = 16  # bytes of a suffix's two names
 RUN = 400_000  # suffixes sorted at a time
 COMPARED = 64  # more than 2; suffixes of one core and run that take part in the merge; more are known to recur
-GROUP = 2_000  # surroundings of one core compared in one go
+GROUP = 2_000  # surroundings compared in one go
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(FACTOR), -1, 2**64))
 
 SAME, DIFFERENT = 2, 1  # what is known of an anchor's surroundings: they recur, or only the core does
 
@@ -53,6 +52,25 @@ def _least_of(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:])
 
 
+def gram_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash of the GRAM bytes at each place."""
+    grams = np.frombuffer(data, np.uint8).astype(np.uint64)
+    for step in (1, 2, 4):
+        grams = grams[:-step] << np.uint64(8 * step) | grams[step:]
+    grams = grams * FACTOR
+    return grams ^ grams >> np.uint64(29)
+
+
+def passage_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash of the PASSAGE bytes at each place: a polynomial over the hashes of their grams."""
+    grams = gram_hashes(data) * FACTOR
+    grams ^= grams >> np.uint64(32)
+    width = PASSAGE - GRAM + 1
+    sums = np.cumsum(np.append(np.uint64(0), grams * np.cumprod(np.full(len(grams), FACTOR))))
+    sums = sums[width:] - sums[:-width]
+    return sums * np.cumprod(np.full(len(sums), INVERSE))  # so that the place doesn't matter
+
+
 def anchors(data: bytes) -> np.ndarray:
     """The anchors of a text: their places, and how far before each the first and the last of its passages start.
 
@@ -63,11 +81,7 @@ def anchors(data: bytes) -> np.ndarray:
     passages = len(data) - PASSAGE + 1
     if passages < 1:
         return np.zeros((0, 3), np.int64)
-    grams = np.frombuffer(data, np.uint8).astype(np.uint64)
-    for step in (1, 2, 4):
-        grams = grams[:-step] << np.uint64(8 * step) | grams[step:]
-    grams = grams * np.uint64(0x9E3779B97F4A7C15)
-    grams ^= grams >> np.uint64(29)
+    grams = gram_hashes(data)
     place = np.uint64(2**32 - 1)
     ranked = grams & ~place | np.arange(len(grams), dtype=np.uint64)  # the first among equals is the least
     at = (_least_of(ranked, BEFORE + 1)[:passages] & place).astype(np.int64)
@@ -273,60 +287,52 @@ def compare_surroundings(texts: DataFrame, places: DataFrame) -> DataFrame:
     around = texts.join(places, ["key", "more"]).select("key", "more", "text", "found").mapInPandas(cut, fields)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in zip(*[batch[c].tolist() for c in ("core", "key", "place", "first", "around")]))
-        for _, members in groupby(rows, itemgetter(0)):
-            group = list(islice(members, GROUP))
-            following = list(islice(members, GROUP))
-            alone = not following
-            while group:
-                yield _recurring_passages(group, alone)
-                group, following = following, list(islice(members, GROUP))
+        for batch in batches:
+            for start in range(0, len(batch), GROUP):
+                yield recurring_passages(batch[start : start + GROUP])
 
     ordered = around.repartition("core").sortWithinPartitions("core")
-    found = stored(ordered.mapInPandas(compare, "passage binary, key long, place long, least int, most int"), "passages")
+    found = stored(ordered.mapInPandas(compare, "core long, passage long, key long, place long, least int, most int"), "passages")
     # Passages that occur once among the surroundings compared in one go may recur among others of their core.
     single = found.filter("passage IS NOT NULL")
-    recurring = single.groupBy("passage").agg(F.count("*").alias("n")).filter("n > 1").select("passage")
-    single = single.filter("key IS NOT NULL").join(recurring, "passage", "left_semi")
+    recurring = single.groupBy("core", "passage").agg(F.count("*").alias("n")).filter("n > 1").select("core", "passage")
+    single = single.filter("key IS NOT NULL").join(recurring, ["core", "passage"], "left_semi")
     found = found.filter("passage IS NULL").unionByName(single)
     return found.groupBy("key", "place").agg(F.min("least").alias("least"), F.max("most").alias("most"))
 
 
-def _recurring_passages(group: list[tuple], alone: bool) -> pd.DataFrame:
-    """Compare all passages around some anchors of one core.
+def recurring_passages(group: pd.DataFrame) -> pd.DataFrame:
+    """Compare all passages around anchors, given in order of their cores, with those of the same core.
 
     Returns for each anchor the least and the greatest distance at which a passage
-    starts before it that recurs in the group. If the core has more anchors than
-    the group, passages are also returned by name: those that occur once with
-    their anchor, the others without.
+    starts before it that recurs in the group. The first and the last core may have
+    more anchors elsewhere, so their passages are also returned by name: those that
+    occur once with their anchor, the others without.
     """
-    seen: dict[bytes, int] = {}  # the anchor and distance of a passage's first occurrence, or -1 once it recurs
-    least, most = [BEFORE + 1] * len(group), [-1] * len(group)
-
-    def recurs(n: int, distance: int) -> None:
-        if distance < least[n]:
-            least[n] = distance
-        if distance > most[n]:
-            most[n] = distance
-
-    for n, (_, _, _, first, around) in enumerate(group):
-        for start in range(len(around) - PASSAGE + 1):
-            passage = around[start : start + PASSAGE]
-            here = n * ANCHOR_SPAN + first - start
-            other = seen.setdefault(passage, here)
-            if other != here:
-                recurs(n, first - start)
-                if other >= 0:
-                    recurs(*divmod(other, ANCHOR_SPAN))
-                    seen[passage] = -1
-    rows = [(None, group[n][1], group[n][2], least[n], most[n]) for n in range(len(group)) if most[n] >= 0]
-    if not alone:
-        for passage, at in seen.items():
-            n, distance = divmod(at, ANCHOR_SPAN)
-            owner = (None,) * 4 if at < 0 else (group[n][1], group[n][2], distance, distance)
-            rows.append((sha256(passage).digest()[:16], *owner))
-    found = pd.DataFrame(rows, columns=["passage", "key", "place", "least", "most"], dtype=object)
-    return found.astype({"key": "Int64", "place": "Int64", "least": "Int32", "most": "Int32"})
+    core = group["core"].to_numpy()
+    sizes = group["around"].str.len().to_numpy(np.int64)
+    passages = sizes - PASSAGE + 1
+    row = np.repeat(np.arange(len(group)), passages)
+    start = np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages)
+    names = passage_hashes(b"".join(group["around"]))[(np.cumsum(sizes) - sizes)[row] + start]
+    distance = group["first"].to_numpy(np.int64)[row] - start
+    order = np.argsort(names, kind="stable")  # passages of one name stay in order of their cores
+    names, row, distance = names[order], row[order], distance[order]
+    new = np.append(True, (names[1:] != names[:-1]) | (core[row[1:]] != core[row[:-1]]))
+    once = new & np.append(new[1:], True)
+
+    least, most = np.full(len(group), BEFORE + 1), np.full(len(group), -1)
+    np.minimum.at(least, row[~once], distance[~once])
+    np.maximum.at(most, row[~once], distance[~once])
+    found = group[["core", "key", "place"]].assign(passage=None, least=least, most=most)[most >= 0]
+
+    named = np.flatnonzero(new & ((core[row] == core[0]) | (core[row] == core[-1])))
+    owners = group[["core", "key", "place"]].iloc[row[named]]
+    owners = owners.assign(passage=names[named].view(np.int64), least=distance[named], most=distance[named])
+    whole = {"passage": "Int64", "key": "Int64", "place": "Int64", "least": "Int32", "most": "Int32"}
+    owners = owners.astype(whole)
+    owners.loc[~once[named], ["key", "place", "least", "most"]] = pd.NA
+    return pd.concat([found.astype(whole), owners])[["core", *whole]]
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
