@@ -29,7 +29,7 @@ from tagmart.operators.dimensions import (
 from tagmart.operators.merge import assign_ids, insert_if_absent, upsert
 from tagmart.operators.profiling import table_counts
 from tagmart.operators.quality import FACT_CHECKS, assert_gate, broken_constraints, failed_days, quality_report
-from tagmart.session import checkpoint_root
+from tagmart.session import checkpointed
 from tagmart.sources.warehouse import CALENDAR, FACTS, HASHTAGS, RANKING, STAGING, TABLES
 
 
@@ -96,12 +96,6 @@ def input_summary(frame: DataFrame, keys, day: str) -> tuple[int, list]:
     return found[0] or 0, sorted(found[2])
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Materialise a frame under the session's checkpoint folder and cut its lineage."""
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def distinct_days(frame: DataFrame, column: str) -> list:
     """The distinct days of a frame (a short list: one entry per day)."""
     return sorted(r[0] for r in frame.select(column).distinct().collect() if r[0] is not None)
@@ -298,7 +292,7 @@ def ranking_rows(wh, days) -> DataFrame:
     """Rank rows of `days` from the stored facts with a known hashtag."""
     facts = wh.read(FACTS).where(F.col("date_id").isin(days))
     ids = wh.read(HASHTAGS).select(F.col("hashtag_id").alias("_id")).distinct()
-    known = facts.join(ids, facts["hashtag_id"] == ids["_id"], "inner")
+    known = facts.join(ids, facts["hashtag_id"] == ids["_id"], "inner").select("date_id", "hashtag_id", "views")
     ranked = fact_ops.competition_rank(known, ["date_id"], "views", "rank_by_views")
     return ranked.select(
         F.col("date_id").alias("report_date"), "hashtag_id",

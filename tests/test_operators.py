@@ -261,6 +261,20 @@ def test_surrogate_keys_unique_unused_and_stable(spark, sf001):
     assert not used & set(a.values())
 
 
+@pytest.mark.parametrize("common", [None, 0, 500])
+@pytest.mark.parametrize("ranges", [1, 7, 64])
+def test_rank_of_a_day_with_many_equal_views(spark, ranges, common):
+    """Half of the rows share their views, more than one range holds."""
+    from pyspark.sql import Window
+
+    data = [(i, D(2024, 1, 1 + i % 2), common if i % 4 < 2 else i * 37 % 1000) for i in range(600)]
+    df = spark.createDataFrame(data, "fact_id long, date_id date, views long")
+    w = Window.partitionBy("date_id").orderBy(F.col("views").desc_nulls_first())
+    want = [tuple(r) for r in df.select("*", F.rank().over(w)).collect()]
+    ranked = facts.competition_rank(df, ["date_id"], "views", ranges=ranges)
+    assert sorted((tuple(r) for r in ranked.collect()), key=lambda r: r[0]) == sorted(want, key=lambda r: r[0])
+
+
 @pytest.mark.parametrize("buckets", [1, 3, 1024])
 def test_bucketed_rank_equals_plain_window(spark, buckets):
     import random
