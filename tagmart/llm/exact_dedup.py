@@ -61,12 +61,13 @@ def name_texts(texts: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
 
 def ambiguous_names(named: DataFrame) -> DataFrame:
     """Names that stand for more than one block or pair."""
+    # explode would first filter by the arrays' sizes, and compute them again for it.
     blocks = (
-        named.select(F.explode(F.arrays_zip("block_names", "blocks")).alias("b"))
+        named.select(F.explode_outer(F.arrays_zip("block_names", "blocks")).alias("b"))
         .groupBy(F.col("b.block_names").alias("name"), F.col("b.blocks"))
         .agg(F.lit(1))
     )
-    pairs = named.select(F.explode("pairs").alias("p")).select("p.*").distinct()
+    pairs = named.select(F.explode_outer("pairs").alias("p")).filter("p IS NOT NULL").select("p.*").distinct()
     meanings = blocks.select("name").unionAll(pairs.select("name"))
     return meanings.groupBy("name").count().filter("count > 1")
 
