@@ -1,18 +1,21 @@
 """Language model scores from a probabilistic suffix tree over words.
 
-The tree's states are contexts of one or two words. Next words that occur at least
-twice after a context are counted, and the context stays if knowing it changes the
-next word's distribution by more than its parameters cost. Each state's
+The tree's states are contexts of up to DEPTH words. Next words that occur at least
+REPEATED times after a context are counted, and the context stays if knowing it
+changes the next word's distribution by more than its parameters cost. Each state's
 distribution is smoothed with that of its suffix, down to single-word frequencies
 at the root.
 
 The tree grows with the corpus, so it is built by joins and kept as a table. A
-token's log probability is a sum of one number for each run of one, two and three
-words that ends at it: a run's number holds what the tree says of its last word,
-and what it leaves to shorter contexts where the run is a context itself. A text's
-score is therefore the sum over its runs, found by one join. Tasks get two things
-of bounded size, which only save work: the numbers of the most frequent runs, and
-a bitmap that tells for most other runs that the table does not hold them.
+token's log probability is a sum of one number for each run of words that ends at
+it: a run's number holds what the tree says of its last word, and what it leaves to
+shorter contexts where the run is a context itself. A text's score is therefore the
+sum over its runs.
+
+Runs travel in blocks: a task sorts what it found into buckets, whose number grows
+with the corpus, and sends one binary row for each bucket. Tasks get two things of
+bounded size, which only save work: the numbers of the most frequent runs, and a
+bitmap that tells for most other runs that the table does not hold them.
 """
 
 from __future__ import annotations
@@ -27,11 +30,13 @@ from pyspark.sql import functions as F
 
 from tagmart.llm.common import END, id_and_text, portions, stored, table, tokens
 
-REPEATED = 2  # times a word must follow a context to get a probability of its own there
+DEPTH = 2  # words of the longest context
+REPEATED = 3  # times a word must follow a context to get a probability of its own there
 SMOOTHING = 10.0  # weight of the shorter context, in tokens
 FREQUENT = 1e-6  # share of all tokens from which a run's number is sent to the tasks: at most a million of each length
 BITMAP_BITS = 28
 SLICE_BITS = 15  # of the bitmaps that Spark aggregates
+BUCKET_TOKENS = 4_000_000  # of the corpus for each bucket of runs
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,17 +47,43 @@ def run_key(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(32)
 
 
-def runs(hashes: np.ndarray, ends: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of two and of three words as (position of the last word, context, shorter).
+def runs(hashes: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For two words and each greater length up to DEPTH + 1: (positions of the last words, contexts, shorter runs).
 
-    A text's first token follows an end alone, so no run of three ends there.
+    A text starts behind an end, which is the first word of its first run; no run reaches further back.
     """
-    before = np.concatenate([[END], hashes])[:-1].astype(np.uint64)
-    pairs = run_key(before, hashes)
-    inside = np.ones(len(hashes), bool)
-    inside[np.concatenate([[0], ends[:-1]])[: len(ends)]] = False
-    third = np.flatnonzero(inside)
-    return [(np.arange(len(hashes)), before, hashes), (third, pairs[third - 1], pairs[third])]
+    starts = np.concatenate([[0], ends[:-1]])[: len(ends)]
+    place = np.arange(len(hashes)) - np.repeat(starts, ends - starts)
+    keys = hashes
+    for words_before in range(DEPTH):
+        context = np.concatenate([[END], keys])[:-1].astype(np.uint64)
+        at = np.flatnonzero(place >= words_before)
+        yield at, context[at], keys[at]
+        keys = run_key(context, keys)
+
+
+def bucket_count(total: int) -> int:
+    return 64 + total // BUCKET_TOKENS
+
+
+def in_blocks(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> pd.DataFrame:
+    """One row for each bucket of keys, holding the bytes of its part of every column."""
+    bucket = (keys >> np.uint64(24)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    found, starts = np.unique(bucket[order], return_index=True)
+    cuts = list(zip(starts, [*starts[1:], len(order)]))
+    blocks = {name: [values[order[a:b]].tobytes() for a, b in cuts] for name, values in columns.items()}
+    return pd.DataFrame({"bucket": found.astype(np.int64), **blocks})
+
+
+def _sum_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """One (context, shorter, count) for each run of the parts."""
+    context, shorter, count = map(np.concatenate, zip(*parts))
+    keys = run_key(context, shorter)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return context[order[first]], shorter[order[first]], np.add.reduceat(count[order], first)
 
 
 @dataclass(frozen=True)
@@ -85,29 +116,52 @@ def _word_counts(train: DataFrame) -> DataFrame:
     return parts.groupBy("run").agg(F.sum("count").alias("count"))
 
 
-def _repeated_runs(train: DataFrame, length: int, shorter_runs: DataFrame) -> DataFrame:
-    """run, context, shorter and count of the runs of two or three words that occur at least REPEATED times.
+def _repeated_runs(train: DataFrame, length: int, shorter_runs: DataFrame, total: int) -> DataFrame:
+    """run, context, shorter and count of the runs of so many words that occur at least REPEATED times.
 
     Both shorter runs inside such a run occur as often; others are not counted.
     """
     repeated = Bitmap.of(shorter_runs.filter(F.col("count") >= REPEATED))
+    buckets = bucket_count(total)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in portions(batches):
-            _, context, shorter = runs(*tokens(batch["text"]))[length - 2]
+        for batch in portions(batches, 4_000_000):
+            _, context, shorter = list(runs(*tokens(batch["text"])))[length - 2]
             possible = repeated.may_hold(context) & repeated.may_hold(shorter)
-            context, shorter = context[possible], shorter[possible]
-            _, first, counts = np.unique(run_key(context, shorter), return_index=True, return_counts=True)
-            yield pd.DataFrame({"context": context[first].view(np.int64), "shorter": shorter[first].view(np.int64), "count": counts})
-
-    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            if possible.any():
+                context, shorter, counts = _sum_up([(context[possible], shorter[possible], np.ones(possible.sum(), np.int64))])
+                order = np.argsort(context)  # equal neighbours compress well
+                context, shorter, counts = context[order], shorter[order], counts[order]
+                yield in_blocks(run_key(context, shorter), buckets, context=context, shorter=shorter, counts=counts)
+
+    def often(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        context, shorter, counts = _sum_up(parts)
+        kept = counts >= REPEATED
+        context, shorter = context[kept], shorter[kept]
+        keys = {"run": run_key(context, shorter), "context": context, "shorter": shorter}
+        return pd.DataFrame({name: values.view(np.int64) for name, values in keys.items()} | {"count": counts[kept]})
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bucket, parts, size, limit = None, [], 0, BUCKET_TOKENS
         for batch in batches:
-            context, shorter = (batch[c].to_numpy(np.int64).view(np.uint64) for c in ("context", "shorter"))
-            yield batch.assign(run=run_key(context, shorter).view(np.int64))
-
-    parts = train.select("text").mapInPandas(count, "context long, shorter long, count long")
-    counts = parts.groupBy("context", "shorter").agg(F.sum("count").alias("count")).filter(F.col("count") >= REPEATED)
-    return counts.mapInPandas(name, "context long, shorter long, count long, run long")
+            for row in batch.itertuples(index=False):
+                if row.bucket != bucket:
+                    if parts:
+                        yield often(parts)
+                    bucket, parts, size, limit = row.bucket, [], 0, BUCKET_TOKENS
+                counts = np.frombuffer(row.counts, np.int64)
+                parts.append((np.frombuffer(row.context, np.uint64), np.frombuffer(row.shorter, np.uint64), counts))
+                size += len(counts)
+                if size > limit:  # the same frequent runs come from every task
+                    parts = [_sum_up(parts)]
+                    size = len(parts[0][0])
+                    limit = max(BUCKET_TOKENS, 2 * size)
+        if parts:
+            yield often(parts)
+
+    parts = train.select("text").mapInPandas(count, "bucket long, context binary, shorter binary, counts binary")
+    sorted_parts = parts.repartition("bucket").sortWithinPartitions("bucket")
+    return sorted_parts.mapInPandas(add_up, "run long, context long, shorter long, count long")
 
 
 def _with_contexts(steps: DataFrame, lower: DataFrame, total: int) -> DataFrame:
@@ -136,11 +190,16 @@ def _with_contexts(steps: DataFrame, lower: DataFrame, total: int) -> DataFrame:
 
 
 def _changes(level: DataFrame) -> DataFrame:
-    """run, count and change: what its runs, and its contexts, add to log10 of the suffix's probability."""
+    """run, count, seen (0: no single word) and change: what its runs, and its contexts, add to log10 of the suffix's probability."""
     states = level.filter("weight IS NOT NULL")
     own = F.log10(F.col("probability") / F.col("weight") / F.col("before"))
     contexts = states.groupBy("context").agg(F.max("size").alias("count"), F.max(F.log10("weight")).alias("change"))
-    return states.select("run", "count", own.alias("change")).unionAll(contexts)
+    both = states.select("run", "count", own.alias("change")).unionAll(contexts)
+    return both.select("run", "count", F.lit(0).cast("long").alias("seen"), "change")
+
+
+def is_frequent(total: int) -> Column:
+    return F.col("count") >= max(1, FREQUENT * total)
 
 
 @dataclass(frozen=True)
@@ -154,8 +213,8 @@ class FrequentRuns:
 
     @classmethod
     def of(cls, tree: DataFrame, total: int) -> FrequentRuns:
-        frequent = F.col("count") >= max(1, FREQUENT * total)
-        rows = tree.filter(frequent).toPandas().sort_values("run")  # at most 3 / FREQUENT rows
+        frequent = is_frequent(total)
+        rows = tree.filter(frequent).select("run", "count", "change").toPandas().sort_values("run")  # at most (DEPTH + 1) / FREQUENT rows
         numbers = rows["count"].to_numpy(np.int64), rows["change"].to_numpy(float)
         return cls(rows["run"].to_numpy(np.int64), *numbers, Bitmap.of(tree.filter(~frequent)))
 
@@ -169,49 +228,93 @@ class FrequentRuns:
         return np.where(found, self.counts[at], 0), np.where(found, self.changes[at], 0.0), ~found & self.others.may_hold(keys)
 
 
-def _score_parts(docs: DataFrame, frequent: FrequentRuns, norm: float) -> DataFrame:
-    """Per document one row with what the tasks can score, then one for each run to be looked up.
+SUMS = "document long, id string, tokens long, known long, base double, change double"
+
 
-    The first row's run is a number of the document's own, so that these rows
-    spread over the join like the others; it stands for no token.
+def _score_by_task(docs: DataFrame, frequent: FrequentRuns, norm: float, buckets: int) -> DataFrame:
+    """Per document what a task can score alone, and blocks of the runs that the tree's table must be asked for.
+
+    A block has the runs and the document of each.
     """
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
             hashes, ends = tokens(batch["text"])
             starts = np.concatenate([[0], ends[:-1]])[: len(ends)]
-            doc = np.repeat(np.arange(len(batch)), ends - starts)
+            doc = np.repeat(batch["document"].to_numpy(np.int64), ends - starts)
             counts, change, ask = frequent.find(hashes)
             base = np.log10((counts + 0.1) / norm)  # of a word to be looked up: as if unseen
-            asked = [(doc[ask], hashes[ask], np.ones(ask.sum(), np.int64))]
+            asked = [(hashes[ask], doc[ask])]
             for at, context, shorter in runs(hashes, ends):
                 keys = run_key(context, shorter)
                 _, more, ask = frequent.find(keys)
                 change[at] += more
-                asked.append((doc[at[ask]], keys[ask], np.zeros(ask.sum(), np.int64)))
+                asked.append((keys[ask], doc[at[ask]]))
             sums = {
                 "tokens": ends - starts,
                 "known": np.add.reduceat((counts > 0).astype(np.int64), starts),
                 "base": np.add.reduceat(base, starts),
                 "change": np.add.reduceat(change, starts),
             }
-            own = batch["text_hash"].to_numpy(np.int64) ^ 0x5DEECE66D
-            first = {"run": own, "times": 0, "words": 0}
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], **first, **sums})
-            look = pd.DataFrame(dict(zip(("doc", "run", "words"), map(np.concatenate, zip(*asked)))))
-            look = look.groupby(["doc", "run"], sort=False)["words"].agg(["size", "sum"]).reset_index()
-            of = batch.iloc[look["doc"]].reset_index(drop=True)
-            rest = {"run": look["run"].to_numpy(np.uint64).view(np.int64), "times": look["size"], "words": look["sum"]}
-            none = {"tokens": 0, "known": 0, "base": 0.0, "change": 0.0}
-            yield pd.DataFrame({"doc_id": of["doc_id"], "text_hash": of["text_hash"], **rest, **none})
+            own = batch[["document", "id"]].assign(bucket=np.arange(len(batch)) % buckets, runs=None, documents=None)
+            yield own.assign(**sums)
+            keys, doc = map(np.concatenate, zip(*asked))
+            order = np.argsort(doc, kind="stable")  # equal neighbours compress well
+            blocks = in_blocks(keys[order], buckets, runs=keys[order], documents=doc[order])
+            yield blocks.assign(document=0, id=None, tokens=0, known=0, base=0.0, change=0.0)
+
+    return docs.select("document", "id", "text").mapInPandas(score, f"bucket long, runs binary, documents binary, {SUMS}")
+
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    fields = "text_hash long, run long, times long, words long, tokens long, known long, base double, change double"
-    return docs.select("doc_id", "text_hash", "text").mapInPandas(score, f"doc_id {id_type}, {fields}")
+def _with_answers(parts: DataFrame, tree: DataFrame, buckets: int) -> DataFrame:
+    """The documents' rows of parts, and what the tree's table adds for the runs of the blocks.
+
+    Each bucket's part of the table arrives before its questions.
+    """
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = batch["run"].to_numpy(np.int64).view(np.uint64)
+            numbers = {"seen": batch["seen"].to_numpy(np.int64), "changes": batch["change"].to_numpy(float)}
+            yield in_blocks(keys, buckets, runs=keys, **numbers)
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bucket, blocks, held = None, [], None
+        for batch in batches:
+            own = batch["runs"].isna()
+            yield batch.loc[own, ["document", "id", "tokens", "known", "base", "change"]]
+            found = []
+            for row in batch[~own].itertuples(index=False):
+                if row.bucket != bucket:
+                    bucket, blocks, held = row.bucket, [], None
+                keys = np.frombuffer(row.runs, np.uint64)
+                if row.documents is None:
+                    blocks.append((keys, np.frombuffer(row.seen, np.int64), np.frombuffer(row.changes, float)))
+                elif blocks:
+                    if held is None:
+                        held = [np.concatenate(column) for column in zip(*blocks)]
+                        order = np.argsort(held[0])
+                        held = [column[order] for column in held]
+                    at = np.minimum(np.searchsorted(held[0], keys), len(held[0]) - 1)
+                    hit = held[0][at] == keys
+                    found.append((np.frombuffer(row.documents, np.int64)[hit], held[1][at[hit]], held[2][at[hit]]))
+            if found:
+                document, seen, change = map(np.concatenate, zip(*found))
+                sums = {"known": (seen > 0).astype(np.int64), "base": np.log10((seen + 0.1) / 0.1), "change": change}
+                sums = pd.DataFrame({"document": document, **sums}).groupby("document", as_index=False).sum()
+                yield sums.assign(id=None, tokens=0)
+
+    table = tree.select("run", "seen", "change").mapInPandas(pack, "bucket long, runs binary, seen binary, changes binary")
+    none = F.lit(None).cast("binary")
+    rows = parts.withColumns({"seen": none, "changes": none}).unionByName(
+        table.withColumns({"document": F.lit(0), "tokens": F.lit(0), "known": F.lit(0)}), allowMissingColumns=True
+    )
+    rows = rows.repartition("bucket").sortWithinPartitions("bucket", F.col("seen").isNull())
+    return rows.mapInPandas(answer, SUMS)
 
 
 def suffix_tree(train: DataFrame) -> tuple[DataFrame, int, float]:
-    """The tree as a table of run, count and change, the number of tokens, and the divisor of single-word counts.
+    """The tree as a table of run, count, seen (count of a single word) and change, the number of tokens, and the divisor of single-word counts.
 
     It holds every word, and the longer runs whose context is a state or that are states themselves.
     """
@@ -219,11 +322,13 @@ def suffix_tree(train: DataFrame) -> tuple[DataFrame, int, float]:
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     norm = total + 0.1 * (distinct + 1)
     lower = words.withColumn("probability", (F.col("count") + 0.1) / norm)
-    changes = words.withColumn("change", F.lit(0.0))
-    for length in (2, 3):
-        lower = stored(_with_contexts(_repeated_runs(train, length, lower), lower, total), "contexts")
+    changes = words.select("run", "count", F.col("count").alias("seen"), F.lit(0.0).alias("change"))
+    for length in range(2, DEPTH + 2):
+        lower = stored(_with_contexts(_repeated_runs(train, length, lower, total), lower, total), "contexts")
         changes = changes.unionAll(_changes(lower))
-    tree = changes.groupBy("run").agg(F.max("count").alias("count"), F.sum("change").alias("change"))
+    tree = changes.groupBy("run").agg(
+        F.max("count").alias("count"), F.max("seen").alias("seen"), F.sum("change").alias("change")
+    )
     return stored(tree, "suffix-tree"), total, norm
 
 
@@ -237,30 +342,25 @@ def score_documents(docs: DataFrame, train: DataFrame) -> DataFrame:
     by 64-bit hashes. Other columns are ignored.
     """
     tree, total, norm = suffix_tree(id_and_text(train))
-    texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
-    parts = _score_parts(texts, FrequentRuns.of(tree, total), norm)
-    parts = parts.join(tree.withColumnRenamed("change", "found"), "run", "left")
-    seen = F.coalesce(F.col("count"), F.lit(0))
-    base = F.col("base") + F.col("words") * F.log10((seen + 0.1) / 0.1)
-    change = F.col("change") + F.col("times") * F.coalesce("found", F.lit(0.0))
-    sums = parts.groupBy("doc_id", "text_hash").agg(
-        F.sum("tokens").alias("tokens"),
-        F.sum(F.col("known") + F.when(seen > 0, F.col("words")).otherwise(0)).alias("known"),
-        F.sum(base).alias("base"),
-        F.sum(base + change).alias("score"),
-        F.sum((F.col("times") == 0).cast("long")).alias("copies"),
+    buckets = bucket_count(total)
+    texts = id_and_text(docs).withColumns({"document": F.xxhash64("doc_id", "text"), "id": F.col("doc_id").cast("string")})
+    parts = _score_by_task(texts, FrequentRuns.of(tree, total), norm, buckets)
+    sums = _with_answers(parts, tree.filter(~is_frequent(total)), buckets).groupBy("document").agg(
+        F.max("id").cast(docs.schema["doc_id"].dataType).alias("doc_id"),
+        *[F.sum(name).alias(name) for name in ("tokens", "known", "base", "change")],
+        F.sum((F.col("tokens") > 0).cast("long")).alias("copies"),
     )
 
-    def of_one(name: str) -> Column:
-        return F.col(name) / F.col("copies")
+    def of_one(total_of_copies: Column) -> Column:
+        return total_of_copies / F.col("copies")
 
     return sums.select(
         "doc_id",
-        of_one("tokens").cast("long").alias("n_tokens"),
-        of_one("known").cast("long").alias("n_known"),
+        of_one(F.col("tokens")).cast("long").alias("n_tokens"),
+        of_one(F.col("known")).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        of_one("base").alias("base_score"),
-        of_one("score").alias("score"),
+        of_one(F.col("base")).alias("base_score"),
+        of_one(F.col("base") + F.col("change")).alias("score"),
     )
 
 
