@@ -228,13 +228,14 @@ class FrequentRuns:
         return np.where(found, self.counts[at], 0), np.where(found, self.changes[at], 0.0), ~found & self.others.may_hold(keys)
 
 
-SUMS = "document long, id string, tokens long, known long, base double, change double"
+SUMS = "portion long, document long, id string, tokens long, known long, base double, change double"
 
 
 def _score_by_task(docs: DataFrame, frequent: FrequentRuns, norm: float, buckets: int) -> DataFrame:
     """Per document what a task can score alone, and blocks of the runs that the tree's table must be asked for.
 
-    A block has the runs and the document of each.
+    A block has the runs and the document of each. A portion is named by its first
+    document, so that answers for documents read together return together.
     """
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -257,19 +258,24 @@ def _score_by_task(docs: DataFrame, frequent: FrequentRuns, norm: float, buckets
                 "change": np.add.reduceat(change, starts),
             }
             own = batch[["document", "id"]].assign(bucket=np.arange(len(batch)) % buckets, runs=None, documents=None)
-            yield own.assign(**sums)
+            portion = own["document"].iloc[0]
+            yield own.assign(portion=portion, **sums)
             keys, doc = map(np.concatenate, zip(*asked))
             order = np.argsort(doc, kind="stable")  # equal neighbours compress well
             blocks = in_blocks(keys[order], buckets, runs=keys[order], documents=doc[order])
-            yield blocks.assign(document=0, id=None, tokens=0, known=0, base=0.0, change=0.0)
+            yield blocks.assign(portion=portion, document=0, id=None, tokens=0, known=0, base=0.0, change=0.0)
 
     return docs.select("document", "id", "text").mapInPandas(score, f"bucket long, runs binary, documents binary, {SUMS}")
 
 
+ANSWER = {"document": np.int64, "known": np.int64, "base": np.float64, "change": np.float64}
+
+
 def _with_answers(parts: DataFrame, tree: DataFrame, buckets: int) -> DataFrame:
     """The documents' rows of parts, and what the tree's table adds for the runs of the blocks.
 
-    Each bucket's part of the table arrives before its questions.
+    Each bucket's part of the table arrives before its questions. The answers of a
+    bucket travel in blocks too, one for each portion of documents.
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -282,7 +288,7 @@ def _with_answers(parts: DataFrame, tree: DataFrame, buckets: int) -> DataFrame:
         bucket, blocks, held = None, [], None
         for batch in batches:
             own = batch["runs"].isna()
-            yield batch.loc[own, ["document", "id", "tokens", "known", "base", "change"]]
+            yield batch.loc[own, ["portion", "document", "id", "tokens", "known", "base", "change"]].assign(sums=None)
             found = []
             for row in batch[~own].itertuples(index=False):
                 if row.bucket != bucket:
@@ -297,20 +303,33 @@ def _with_answers(parts: DataFrame, tree: DataFrame, buckets: int) -> DataFrame:
                         held = [column[order] for column in held]
                     at = np.minimum(np.searchsorted(held[0], keys), len(held[0]) - 1)
                     hit = held[0][at] == keys
-                    found.append((np.frombuffer(row.documents, np.int64)[hit], held[1][at[hit]], held[2][at[hit]]))
+                    portion = np.full(hit.sum(), row.portion)
+                    found.append((portion, np.frombuffer(row.documents, np.int64)[hit], held[1][at[hit]], held[2][at[hit]]))
             if found:
-                document, seen, change = map(np.concatenate, zip(*found))
+                portion, document, seen, change = map(np.concatenate, zip(*found))
                 sums = {"known": (seen > 0).astype(np.int64), "base": np.log10((seen + 0.1) / 0.1), "change": change}
-                sums = pd.DataFrame({"document": document, **sums}).groupby("document", as_index=False).sum()
-                yield sums.assign(id=None, tokens=0)
+                sums = pd.DataFrame({"portion": portion, "document": document, **sums})
+                sums = sums.groupby(["portion", "document"], as_index=False).sum()
+                blocks_of = [(name, rows[list(ANSWER)].to_records(index=False).tobytes()) for name, rows in sums.groupby("portion")]
+                answers = pd.DataFrame(blocks_of, columns=["portion", "sums"])
+                yield answers.assign(document=0, id=None, tokens=0, known=0, base=0.0, change=0.0)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            answers = batch["sums"].notna()
+            yield batch[~answers].drop(columns="sums")
+            if answers.any():
+                sums = pd.DataFrame(np.frombuffer(b"".join(batch.loc[answers, "sums"]), list(ANSWER.items())))
+                yield sums.groupby("document", as_index=False).sum().assign(portion=0, id=None, tokens=0)
 
     table = tree.select("run", "seen", "change").mapInPandas(pack, "bucket long, runs binary, seen binary, changes binary")
     none = F.lit(None).cast("binary")
     rows = parts.withColumns({"seen": none, "changes": none}).unionByName(
-        table.withColumns({"document": F.lit(0), "tokens": F.lit(0), "known": F.lit(0)}), allowMissingColumns=True
+        table.withColumns({"portion": F.lit(0), "document": F.lit(0), "tokens": F.lit(0), "known": F.lit(0)}), allowMissingColumns=True
     )
     rows = rows.repartition("bucket").sortWithinPartitions("bucket", F.col("seen").isNull())
-    return rows.mapInPandas(answer, SUMS)
+    answers = rows.mapInPandas(answer, f"{SUMS}, sums binary")
+    return answers.repartition("portion").sortWithinPartitions("portion").mapInPandas(add_up, SUMS)
 
 
 def suffix_tree(train: DataFrame) -> tuple[DataFrame, int, float]:
