@@ -268,6 +268,7 @@ def _score_by_task(docs: DataFrame, frequent: FrequentRuns, norm: float, buckets
     return docs.select("document", "id", "text").mapInPandas(score, f"bucket long, runs binary, documents binary, {SUMS}")
 
 
+HELD_ANSWERS = 500_000  # that a task adds up at once
 ANSWER = {"document": np.int64, "known": np.int64, "base": np.float64, "change": np.float64}
 
 
@@ -284,12 +285,21 @@ def _with_answers(parts: DataFrame, tree: DataFrame, buckets: int) -> DataFrame:
             numbers = {"seen": batch["seen"].to_numpy(np.int64), "changes": batch["change"].to_numpy(float)}
             yield in_blocks(keys, buckets, runs=keys, **numbers)
 
+    def in_portions(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        portion, document, seen, change = map(np.concatenate, zip(*found))
+        sums = {"known": (seen > 0).astype(np.int64), "base": np.log10((seen + 0.1) / 0.1), "change": change}
+        sums = pd.DataFrame({"portion": portion, "document": document, **sums})
+        sums = sums.groupby(["portion", "document"], as_index=False).sum()
+        blocks = [(name, part[list(ANSWER)].to_records(index=False).tobytes()) for name, part in sums.groupby("portion")]
+        answers = pd.DataFrame(blocks, columns=["portion", "sums"])
+        return answers.assign(document=0, id=None, tokens=0, known=0, base=0.0, change=0.0)
+
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bucket, blocks, held = None, [], None
         for batch in batches:
             own = batch["runs"].isna()
             yield batch.loc[own, ["portion", "document", "id", "tokens", "known", "base", "change"]].assign(sums=None)
-            found = []
+            found, size = [], 0
             for row in batch[~own].itertuples(index=False):
                 if row.bucket != bucket:
                     bucket, blocks, held = row.bucket, [], None
@@ -305,21 +315,20 @@ def _with_answers(parts: DataFrame, tree: DataFrame, buckets: int) -> DataFrame:
                     hit = held[0][at] == keys
                     portion = np.full(hit.sum(), row.portion)
                     found.append((portion, np.frombuffer(row.documents, np.int64)[hit], held[1][at[hit]], held[2][at[hit]]))
+                    size += len(portion)
+                    if size > HELD_ANSWERS:
+                        yield in_portions(found)
+                        found, size = [], 0
             if found:
-                portion, document, seen, change = map(np.concatenate, zip(*found))
-                sums = {"known": (seen > 0).astype(np.int64), "base": np.log10((seen + 0.1) / 0.1), "change": change}
-                sums = pd.DataFrame({"portion": portion, "document": document, **sums})
-                sums = sums.groupby(["portion", "document"], as_index=False).sum()
-                blocks_of = [(name, rows[list(ANSWER)].to_records(index=False).tobytes()) for name, rows in sums.groupby("portion")]
-                answers = pd.DataFrame(blocks_of, columns=["portion", "sums"])
-                yield answers.assign(document=0, id=None, tokens=0, known=0, base=0.0, change=0.0)
+                yield in_portions(found)
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             answers = batch["sums"].notna()
             yield batch[~answers].drop(columns="sums")
-            if answers.any():
-                sums = pd.DataFrame(np.frombuffer(b"".join(batch.loc[answers, "sums"]), list(ANSWER.items())))
+            blocks = batch.loc[answers, "sums"]
+            for _, part in blocks.groupby(blocks.str.len().cumsum() // (HELD_ANSWERS * 32)):
+                sums = pd.DataFrame(np.frombuffer(b"".join(part), list(ANSWER.items())))
                 yield sums.groupby("document", as_index=False).sum().assign(portion=0, id=None, tokens=0)
 
     table = tree.select("run", "seen", "change").mapInPandas(pack, "bucket long, runs binary, seen binary, changes binary")
