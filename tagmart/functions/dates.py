@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A report day: four-digit year, one- or two-digit month and day, joined by '-'.
-REPORT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+REPORT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # An ISO-8601 instant in the extended or basic layout: date, 'T' or space, hours and
 # minutes, optional seconds and fraction of any length, then an optional zone: 'Z' or
@@ -23,6 +23,11 @@ ISO_INSTANT_PATTERN = (
     r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 )
 
+# The layout nearly all feeds use, in UTC: Spark's own cast reads it, at a fraction of the cost.
+PLAIN_UTC_PATTERN = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-]00:00)?$"
+)
+
 
 def as_date(value) -> Column:
     """A date literal from a `datetime.date`, an ISO string or a Column; None means
@@ -63,7 +68,7 @@ def parse_report_date(text: Column) -> Column:
     Surrounding spaces, time parts and other layouts are invalid; unpadded month and
     day (`2024-3-5`) are valid.
     """
-    return F.when(text.rlike(REPORT_DATE_PATTERN), F.try_to_date(text, "yyyy-M-d"))
+    return F.when(text.rlike(REPORT_DATE_PATTERN), text.try_cast("date"))
 
 
 def report_date_spellings(day: _dt.date) -> list[str]:
@@ -79,9 +84,9 @@ def parse_instant_utc(text: Column) -> Column:
     """UTC wall time (timestamp_ntz) of an ISO-8601 instant; null if unreadable.
 
     An offset such as +07:00 is subtracted, `Z` or a missing zone means UTC.
-    Fractions are cut to microseconds. After one layout check the local part's
-    digits are taken by position, which is the same for both layouts. Nothing
-    depends on the session time zone.
+    Fractions are cut to microseconds. The common layout is cast as it is. For the
+    others, after one layout check, the local part's digits are taken by position,
+    which is the same for both layouts. Nothing depends on the session time zone.
     """
     clock = F.substring(text, 10, 1000)  # behind the date, whose own '-' is no offset
     zone = F.regexp_extract(clock, r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$", 1)
@@ -93,7 +98,8 @@ def parse_instant_utc(text: Column) -> Column:
     minutes = F.coalesce(F.left(shift, F.lit(2)).try_cast("int") * 60 + F.right(shift, F.lit(2)).try_cast("int"), F.lit(0))
     offset = F.when(zone.startswith("-"), -minutes).otherwise(minutes)
     instant = F.timestamp_add("MINUTE", -offset, F.concat_ws(".", stamp, fraction).try_cast("timestamp_ntz"))
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), instant)
+    plain = F.when(text.rlike(PLAIN_UTC_PATTERN), text.try_cast("timestamp_ntz"))
+    return plain.when(text.rlike(ISO_INSTANT_PATTERN), instant)
 
 
 def day_of_week_sunday0(date: Column) -> Column:

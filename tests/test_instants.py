@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tagmart.functions.dates import parse_instant_utc
+from tagmart.functions.dates import parse_instant_utc, parse_report_date
 from tagmart.plans.reports import overview_kpis
 
 INSTANTS = {
@@ -31,6 +31,12 @@ def test_instants(spark):
     assert {row["text"]: row["at"] for row in found} == INSTANTS
 
 
+def test_a_report_date_is_the_whole_text(spark):
+    rows = spark.createDataFrame([("2024-3-5",), ("2024-3-5\n",), ("2024-02-30",)], "text string")
+    found = [row[0] for row in rows.select(parse_report_date(F.col("text"))).collect()]
+    assert found == [dt.date(2024, 3, 5), None, None]
+
+
 def test_overview_tells_close_means_apart(spark):
     dim = spark.createDataFrame([(1, "#a", "x"), (2, "#b", "x")], "hashtag_id long, hashtag_name string, category string")
     # One rate is 0.0001 higher in each: 1/12 of it is more than 1/13.
